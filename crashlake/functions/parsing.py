@@ -31,18 +31,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
-def _int_group(c: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(_group(c, pattern, idx), F.lit("")).try_cast("int")
+# Characters that Java's \s matches, trimmed around numeric text.
+_SPACES = " \t\n\u000b\f\r"
 
 
 def numeric_or_null(c: Column | str) -> Column:
-    """Parse numeric text as a double; anything else (NaN, 'n/a', '1d') is NULL."""
+    """Parse numeric text as a double; anything else (NaN, 'n/a', '1d') is NULL.
+
+    One regular expression gates the form; the cast then reads the trimmed text.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMERIC_PATTERN), _group(c, NUMERIC_PATTERN, 1).try_cast("double"))
+    return F.when(c.rlike(NUMERIC_PATTERN), F.trim(c, F.lit(_SPACES)).try_cast("double"))
 
 
 def numeric_or_sentinel(c: Column | str, sentinel: float = -1.0) -> Column:
@@ -70,21 +73,22 @@ def iso_local_timestamp(c: Column | str) -> Column:
     """Parse an ISO local date-time as TIMESTAMP_NTZ; a date alone is midnight.
 
     Impossible days and out-of-range times give NULL. Fractions beyond
-    microseconds are truncated.
+    microseconds are truncated. One regular expression checks the form;
+    the fields are then read at their fixed positions.
     """
     c = _col(c)
-    p = ISO_LOCAL_PATTERN
-    year, month, day = (_int_group(c, p, i) for i in (1, 2, 3))
-    hour = F.coalesce(_int_group(c, p, 4), F.lit(0))
-    minute = F.coalesce(_int_group(c, p, 5), F.lit(0))
-    second = F.coalesce(_int_group(c, p, 6), F.lit(0))
-    fraction = F.rpad(F.substring(_group(c, p, 7), 1, 6), 6, "0").try_cast("int")
+    year, month, day = _int(F.substring(c, 1, 4)), _int(F.substring(c, 6, 2)), _int(F.substring(c, 9, 2))
+    n = F.length(c)
+    hour = F.when(n >= 16, _int(F.substring(c, 12, 2))).otherwise(F.lit(0))
+    minute = F.when(n >= 16, _int(F.substring(c, 15, 2))).otherwise(F.lit(0))
+    second = F.when(n >= 19, _int(F.substring(c, 18, 2))).otherwise(F.lit(0))
+    fraction = F.when(n >= 21, _int(F.rpad(F.substring(c, 21, 6), 6, "0"))).otherwise(F.lit(0))
     seconds = (second.cast("decimal(8,6)") + fraction.cast("decimal(8,6)") / F.lit(1000000)).cast(
         "decimal(8,6)"
     )
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
-        c.rlike(p) & in_range,
+        c.rlike(ISO_LOCAL_PATTERN) & in_range,
         F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds),
     )
 
@@ -93,19 +97,21 @@ def strict_us_timestamp(c: Column | str) -> Column:
     """Parse the strict form M/D/YYYY h:mm:ss AM|PM as TIMESTAMP_NTZ, else NULL.
 
     Hour must be 1 to 12 (12 AM is midnight), minute and second 0 to 59, and
-    the date a real calendar date.
+    the date a real calendar date. One regular expression checks the form;
+    the fields are then cut out at their separators.
     """
     c = _col(c)
-    p = US_TIMESTAMP_PATTERN
-    month, day, year, hour12, minute, second = (_int_group(c, p, i) for i in range(1, 7))
-    meridiem = _group(c, p, 7)
+    date_part = F.substring_index(c, " ", 1)
+    time_part = F.substring_index(F.substring_index(c, " ", 2), " ", -1)
+    month = _int(F.substring_index(date_part, "/", 1))
+    day = _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1))
+    year = _int(F.substring_index(date_part, "/", -1))
+    hour12 = _int(F.substring_index(time_part, ":", 1))
+    minute = _int(F.substring_index(F.substring_index(time_part, ":", 2), ":", -1))
+    second = _int(F.substring_index(time_part, ":", -1))
+    meridiem = F.substring_index(c, " ", -1)
     hour = F.pmod(hour12, F.lit(12)) + F.when(meridiem == "PM", F.lit(12)).otherwise(F.lit(0))
-    valid = (
-        c.rlike(p)
-        & hour12.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-    )
+    valid = c.rlike(US_TIMESTAMP_PATTERN) & hour12.between(1, 12) & (minute <= 59) & (second <= 59)
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 

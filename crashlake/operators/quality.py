@@ -254,5 +254,6 @@ def people_per_crash_histogram(clean_crash: DataFrame, clean_person: DataFrame,
     return (
         joined.groupBy(n.alias("people_count"))
         .agg(F.sum("_c").cast("bigint").alias("num_crash_rows"))
-        .orderBy("people_count")
+        .repartition(1)
+        .sortWithinPartitions("people_count")
     )

@@ -19,6 +19,17 @@ from crashlake.operators.relational import FactLike, crash_rows, fact_rows, grou
 PIVOT_VALUE_LIMIT = 10_000
 
 
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a report whose rows are bounded by category or hour cardinality.
+
+    The aggregation before it stays parallel; only its small result moves to
+    one partition to be sorted, which avoids the sampling pass of a
+    range-partitioned sort. Reports whose size grows with the data (one row
+    per distinct point) use a global ``orderBy`` instead.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def _hour_as_key(c):
     return F.coalesce(c, F.lit(MISSING_NUMBER))
 
@@ -26,7 +37,7 @@ def _hour_as_key(c):
 def report_by_hour(fact: FactLike) -> DataFrame:
     """Fact rows per crash hour; a NULL hour is grouped as -1."""
     counts = grouped_counts(fact, ["crash_hour"], "num_crashes", derive={"crash_hour": _hour_as_key})
-    return counts.orderBy("crash_hour")
+    return sorted_small(counts, "crash_hour")
 
 
 def report_by_hour_distinct_crashes(fact: FactLike) -> DataFrame:
@@ -41,7 +52,7 @@ def report_by_hour_distinct_crashes(fact: FactLike) -> DataFrame:
     )
     return crashes.join(rows, "crash_hour").select(
         "crash_hour", F.col("num_crashes").cast("bigint"), F.col("num_rows").cast("bigint")
-    ).orderBy("crash_hour")
+    ).transform(lambda df: sorted_small(df, "crash_hour"))
 
 
 def approx_distinct_crashes_by_hour(fact: FactLike, rsd: float = 0.01) -> DataFrame:
@@ -50,7 +61,7 @@ def approx_distinct_crashes_by_hour(fact: FactLike, rsd: float = 0.01) -> DataFr
         crash_rows(fact)
         .groupBy(_hour_as_key(F.col("crash_hour")).alias("crash_hour"))
         .agg(F.approx_count_distinct("crash_record_id", rsd).cast("bigint").alias("approx_crashes"))
-        .orderBy("crash_hour")
+        .transform(lambda df: sorted_small(df, "crash_hour"))
     )
 
 
@@ -72,12 +83,12 @@ def report_age_sex_injury(fact: FactLike) -> DataFrame:
         where=_injured_people(age_known=True),
         matched_only=True,
     )
-    return counts.orderBy("age", "sex", "injury_classification")
+    return sorted_small(counts, "age", "sex", "injury_classification")
 
 
 def age_values_by_sex(fact: FactLike) -> DataFrame:
     """Distinct ages present per sex in the age, sex and injury report."""
-    return report_age_sex_injury(fact).select("sex", "age").distinct().orderBy("sex", "age")
+    return sorted_small(report_age_sex_injury(fact).select("sex", "age").distinct(), "sex", "age")
 
 
 def report_safety(fact: FactLike) -> DataFrame:
@@ -89,7 +100,7 @@ def report_safety(fact: FactLike) -> DataFrame:
         where=_injured_people(),
         matched_only=True,
     )
-    return counts.orderBy("safety_equipment", "airbag_deployed", "injury_classification")
+    return sorted_small(counts, "safety_equipment", "airbag_deployed", "injury_classification")
 
 
 def report_safety_stacked(fact: FactLike) -> DataFrame:
@@ -101,20 +112,26 @@ def report_safety_stacked(fact: FactLike) -> DataFrame:
         where=_injured_people(),
         matched_only=True,
     )
-    return counts.orderBy("safety_equipment", "airbag_deployed")
+    return sorted_small(counts, "safety_equipment", "airbag_deployed")
 
 
 def report_environment(fact: FactLike) -> DataFrame:
     """Fact rows per (weather, lighting) exactly as stored."""
     counts = grouped_counts(fact, ["weather_condition", "lighting_condition"], "num_crashes")
-    return counts.orderBy("weather_condition", "lighting_condition")
+    return sorted_small(counts, "weather_condition", "lighting_condition")
+
+
+CAUSE_KEYS = ("prim_contributory_cause", "driver_action", "physical_condition")
+
+
+def cause_counts(fact: FactLike) -> DataFrame:
+    """Unordered rows of :func:`report_causes`, for reports built on top of it."""
+    return grouped_counts(fact, list(CAUSE_KEYS), "num_cases")
 
 
 def report_causes(fact: FactLike) -> DataFrame:
     """Fact rows per (primary cause, driver action, physical condition); NULL person columns form their own group."""
-    keys = ["prim_contributory_cause", "driver_action", "physical_condition"]
-    counts = grouped_counts(fact, keys, "num_cases")
-    return counts.orderBy(*[F.asc_nulls_last(k) for k in keys])
+    return sorted_small(cause_counts(fact), *[F.asc_nulls_last(k) for k in CAUSE_KEYS])
 
 
 def report_cause_frequency(causes: DataFrame) -> DataFrame:
@@ -126,7 +143,7 @@ def report_cause_frequency(causes: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("num_combinations"),
             F.sum("num_cases").cast("bigint").alias("num_cases"),
         )
-        .orderBy(F.desc("num_combinations"), F.asc("prim_contributory_cause"))
+        .transform(lambda df: sorted_small(df, F.desc("num_combinations"), F.asc("prim_contributory_cause")))
     )
 
 
@@ -158,7 +175,7 @@ def report_action_condition_pivot(causes: DataFrame) -> DataFrame:
         )
         for v, n in zip(values, names)
     ])
-    return wide.select("driver_action", F.inline(cells)).orderBy("driver_action", "physical_condition")
+    return sorted_small(wide.select("driver_action", F.inline(cells)), "driver_action", "physical_condition")
 
 
 def report_cell_phone(fact: FactLike) -> DataFrame:
@@ -169,7 +186,7 @@ def report_cell_phone(fact: FactLike) -> DataFrame:
         "num_cases",
         F.col("cell_phone_use").isNull().alias("_renamed"),
     )
-    return renamed.orderBy("_renamed", "cell_phone_use").drop("_renamed")
+    return sorted_small(renamed, "_renamed", "cell_phone_use").drop("_renamed")
 
 
 def report_geo_points(fact: FactLike) -> DataFrame:
@@ -188,7 +205,7 @@ def top_locations(geo_weighted: DataFrame, n: int = 20) -> DataFrame:
     order = [F.desc("num_rows"), F.asc("latitude"), F.asc("longitude"), F.asc("location")]
     top = geo_weighted.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select("rank", "latitude", "longitude", "location", "num_rows").orderBy("rank")
+    return ranked.select("rank", "latitude", "longitude", "location", "num_rows").sortWithinPartitions("rank")
 
 
 def report_totals_check(fact: FactLike) -> DataFrame:
@@ -197,7 +214,7 @@ def report_totals_check(fact: FactLike) -> DataFrame:
         ("fact_rows", grouped_counts(fact, [], "n").select(F.col("n").alias("v"))),
         ("by_hour", report_by_hour(fact).select(F.col("num_crashes").alias("v"))),
         ("environment", report_environment(fact).select(F.col("num_crashes").alias("v"))),
-        ("causes", report_causes(fact).select(F.col("num_cases").alias("v"))),
+        ("causes", cause_counts(fact).select(F.col("num_cases").alias("v"))),
         ("cell_phone", report_cell_phone(fact).select(F.col("num_cases").alias("v"))),
         ("geo", report_geo_weighted(fact).select(F.col("num_rows").alias("v"))),
     ]

@@ -253,11 +253,11 @@ def report_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_cause_frequency(reports.report_causes(_split(spark, data_dir)))
+    return reports.report_cause_frequency(reports.cause_counts(_split(spark, data_dir)))
 
 
 def report_action_condition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_action_condition_pivot(reports.report_causes(_split(spark, data_dir)))
+    return reports.report_action_condition_pivot(reports.cause_counts(_split(spark, data_dir)))
 
 
 def report_cell_phone(spark: SparkSession, data_dir: str) -> DataFrame:
