@@ -83,9 +83,8 @@ def iso_local_timestamp(c: Column | str) -> Column:
     minute = F.when(n >= 16, _int(F.substring(c, 15, 2))).otherwise(F.lit(0))
     second = F.when(n >= 19, _int(F.substring(c, 18, 2))).otherwise(F.lit(0))
     fraction = F.when(n >= 21, _int(F.rpad(F.substring(c, 21, 6), 6, "0"))).otherwise(F.lit(0))
-    seconds = (second.cast("decimal(8,6)") + fraction.cast("decimal(8,6)") / F.lit(1000000)).cast(
-        "decimal(8,6)"
-    )
+    micros = (second.cast("bigint") * F.lit(1000000) + fraction.cast("bigint")).cast("decimal(10,0)")
+    seconds = (micros / F.lit(1000000).cast("decimal(7,0)")).try_cast("decimal(8,6)")
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         c.rlike(ISO_LOCAL_PATTERN) & in_range,
