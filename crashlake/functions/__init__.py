@@ -6,6 +6,7 @@ from crashlake.functions.parsing import (
     is_strict_us_timestamp,
     iso_local_timestamp,
     label_or_sentinel,
+    number_label,
     numeric_or_null,
     numeric_or_sentinel,
     strict_us_timestamp,
@@ -18,6 +19,7 @@ __all__ = [
     "is_strict_us_timestamp",
     "iso_local_timestamp",
     "label_or_sentinel",
+    "number_label",
     "numeric_or_null",
     "numeric_or_sentinel",
     "strict_us_timestamp",

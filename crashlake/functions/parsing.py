@@ -117,3 +117,8 @@ def strict_us_timestamp(c: Column | str) -> Column:
 def is_strict_us_timestamp(c: Column | str) -> Column:
     """True when the text parses under :func:`strict_us_timestamp`; NULL text is false."""
     return strict_us_timestamp(c).isNotNull()
+
+
+def number_label(c: Column | str) -> Column:
+    """A number rendered as a category label, such as 30.0 for an age of thirty."""
+    return _col(c).cast("double").cast("string")

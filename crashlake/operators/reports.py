@@ -226,3 +226,13 @@ def report_totals_check(fact: FactLike) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("name") == name, F.col("v"))), F.lit(0)).cast("bigint").alias(name)
         for name, _ in parts
     ])
+
+
+def split_by_value(report: DataFrame, column: str, values) -> dict:
+    """One frame per value of ``column``, for example the age report per sex."""
+    return {v: report.where(F.col(column) == F.lit(v)) for v in values}
+
+
+def stacked_totals(report: DataFrame, x: str, y: str) -> DataFrame:
+    """Heights of stacked bars: ``y`` summed over the stacked series for each ``x``."""
+    return report.groupBy(x).agg(F.sum(y).cast("bigint").alias(y)).transform(lambda df: sorted_small(df, x))

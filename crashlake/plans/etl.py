@@ -105,6 +105,15 @@ def key_bucket(key: str = JOIN_KEY, buckets: int = DEFAULT_BUCKETS):
     return F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
 
+def rebalanced_by_bucket(df: DataFrame) -> DataFrame:
+    """Group rows by bucket for writing, letting adaptive execution split a bucket too big for one task.
+
+    The hot crash key makes one bucket far larger than the rest; a plain
+    repartition would write it from a single task.
+    """
+    return df.hint("rebalance", BUCKET_COLUMN)
+
+
 def write_bucketed_fact(
     fact: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, mode: str = "overwrite"
 ) -> None:
@@ -113,7 +122,7 @@ def write_bucketed_fact(
     With ``mode='ignore'`` an existing table is left as it is.
     """
     stored = to_storage_types(fact).withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
-    stored.repartition(BUCKET_COLUMN).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
+    rebalanced_by_bucket(stored).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def _semi_join_checked(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
@@ -170,8 +179,7 @@ def refresh_fact_buckets(
     content = kept.select(*FACT_COLUMNS, BUCKET_COLUMN).unionByName(fresh_stored)
     content.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(scratch)
     (
-        spark.read.parquet(scratch)
-        .repartition(BUCKET_COLUMN)
+        rebalanced_by_bucket(spark.read.parquet(scratch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)

@@ -190,3 +190,30 @@ def test_later_cutoff_gives_typed_empty_results(spark, golden):
     assert fact_rows(late).count() == 0
     assert spark_rows(reports.report_by_hour(late)) == []
     assert reports.report_geo_points(late).columns == ["latitude", "longitude", "location"]
+
+
+def test_sql_over_the_fact_table(spark, golden):
+    from crashlake.sources.sql import query_fact_table
+
+    got = query_fact_table(
+        spark, fact_rows(golden[2]),
+        "SELECT coalesce(crash_hour, -1) AS crash_hour, count(*) AS num_crashes FROM traffic_incidents "
+        "GROUP BY 1 ORDER BY 1",
+    )
+    assert _rows(got) == _rows(reports.report_by_hour(golden[2]))
+
+
+def test_stacked_environment_and_split_by_sex(golden):
+    env = reports.report_environment(golden[2])
+    assert _rows(reports.stacked_totals(env, "weather_condition", "num_crashes")) == [
+        ("CLEAR", 5), ("No Data", 1), ("RAIN", 2), ("SNOW", 1),
+    ]
+    parts = reports.split_by_value(reports.report_age_sex_injury(golden[2]), "sex", ["F", "M"])
+    assert parts["F"].count() == 1 and parts["M"].count() == 3
+
+
+def test_age_labels(spark):
+    from crashlake.functions import number_label
+
+    df = spark.createDataFrame([(30.0,), (-1.0,), (4.5,)], "age double")
+    assert [r[0] for r in df.select(number_label("age")).collect()] == ["30.0", "-1.0", "4.5"]
