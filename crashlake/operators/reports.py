@@ -55,6 +55,20 @@ def report_by_hour_distinct_crashes(fact: FactLike) -> DataFrame:
     ).transform(lambda df: sorted_small(df, "crash_hour"))
 
 
+def report_by_weekday_hour(fact: FactLike) -> DataFrame:
+    """Fact rows per day of week (1 = Sunday to 7 = Saturday, from the parsed crash date) and hour.
+
+    A NULL crash date forms its own day group; a NULL hour is grouped as -1.
+    """
+    derive = {"crash_hour": _hour_as_key}
+    if isinstance(fact, DataFrame):
+        fact = fact.withColumn("day_of_week", F.dayofweek("crash_date"))
+    else:
+        fact = type(fact)(fact.crashes.withColumn("day_of_week", F.dayofweek("crash_date")), fact.people, fact.key)
+    counts = grouped_counts(fact, ["day_of_week", "crash_hour"], "num_rows", derive=derive)
+    return sorted_small(counts, F.asc_nulls_last("day_of_week"), "crash_hour")
+
+
 def approx_distinct_crashes_by_hour(fact: FactLike, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct crashes per hour (HyperLogLog++, relative standard deviation ``rsd``)."""
     return (

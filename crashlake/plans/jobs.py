@@ -220,6 +220,10 @@ def report_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_by_hour(_split(spark, data_dir))
 
 
+def report_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_by_weekday_hour(_split(spark, data_dir))
+
+
 def report_by_hour_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_by_hour_distinct_crashes(_split(spark, data_dir))
 

@@ -102,6 +102,10 @@ REPORT_BY_HOUR_DISTINCT_CRASHES_SQL = _WITH_FACT + """
 SELECT coalesce(crash_hour, -1) AS crash_hour, count(DISTINCT crash_record_id)::BIGINT AS num_crashes,
        count(*)::BIGINT AS num_rows FROM fact GROUP BY 1 ORDER BY 1"""
 
+REPORT_BY_WEEKDAY_HOUR_SQL = _WITH_FACT + """
+SELECT CAST(dayofweek(crash_date) + 1 AS INTEGER) AS day_of_week, coalesce(crash_hour, -1) AS crash_hour,
+       count(*)::BIGINT AS num_rows FROM fact GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
+
 REPORT_AGE_SEX_INJURY_SQL = _WITH_FACT + """
 SELECT age, sex, injury_classification, count(*)::BIGINT AS cases FROM fact
 WHERE injury_classification IS NOT NULL AND sex IN ('M', 'F') AND age IS NOT NULL AND age <> -1
@@ -272,6 +276,7 @@ ORACLE_SQL: dict[str, str] = {
     "build_fact_table": FACT_TABLE_SQL,
     "report_by_hour": REPORT_BY_HOUR_SQL,
     "report_by_hour_distinct_crashes": REPORT_BY_HOUR_DISTINCT_CRASHES_SQL,
+    "report_by_weekday_hour": REPORT_BY_WEEKDAY_HOUR_SQL,
     "report_age_sex_injury": REPORT_AGE_SEX_INJURY_SQL,
     "age_values_by_sex": AGE_VALUES_BY_SEX_SQL,
     "report_safety": REPORT_SAFETY_SQL,

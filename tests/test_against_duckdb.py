@@ -15,6 +15,7 @@ JOBS = {
     "build_fact_table": jobs.build_fact_table,
     "report_by_hour": jobs.report_by_hour,
     "report_by_hour_distinct_crashes": jobs.report_by_hour_distinct_crashes,
+    "report_by_weekday_hour": jobs.report_by_weekday_hour,
     "report_age_sex_injury": jobs.report_age_sex_injury,
     "age_values_by_sex": jobs.age_values_by_sex,
     "report_safety": jobs.report_safety,
