@@ -125,12 +125,12 @@ def write_bucketed_fact(
     rebalanced_by_bucket(stored).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
 
 
-def _semi_join_checked(df: DataFrame, keys: DataFrame, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def _checked_small(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """``keys`` as a broadcast frame when at most ``limit`` rows, else unchanged (joins then shuffle)."""
     rows = keys.limit(limit + 1).collect()
     if len(rows) <= limit:
-        small = df.sparkSession.createDataFrame(rows, keys.schema)
-        return df.join(F.broadcast(small), key, "left_semi")
-    return df.join(keys, key, "left_semi")
+        return F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema))
+    return keys
 
 
 def touched_crash_keys(new_docs: DataFrame) -> DataFrame:
@@ -157,11 +157,12 @@ def refresh_fact_buckets(
     those buckets, leaving every other file of the table as it was.
     """
     keys = touched.where(F.col(JOIN_KEY).isNotNull()).select(JOIN_KEY).distinct()
-    has_null = touched.where(F.col(JOIN_KEY).isNull()).limit(1).count() > 0
-    bucket_rows = keys.select(key_bucket(buckets=buckets).alias(BUCKET_COLUMN)).distinct().collect()
-    touched_buckets = sorted({r[0] for r in bucket_rows} | ({-1} if has_null else set()))
+    bucket_rows = touched.select(key_bucket(buckets=buckets).alias(BUCKET_COLUMN)).distinct().collect()
+    touched_buckets = sorted(r[0] for r in bucket_rows)
     if not touched_buckets:
         return 0
+    has_null = touched_buckets[0] == -1
+    keys = _checked_small(keys)
 
     old = spark.read.parquet(fact_path).where(F.col(BUCKET_COLUMN).isin(touched_buckets))
     kept = old.join(keys, JOIN_KEY, "left_anti")
@@ -170,10 +171,10 @@ def refresh_fact_buckets(
 
     crashes = clean_crashes(crash_staging)
     people = clean_people(people_staging)
-    fresh_crashes = _semi_join_checked(crashes, keys, JOIN_KEY)
+    fresh_crashes = crashes.join(keys, JOIN_KEY, "left_semi")
     if has_null:
         fresh_crashes = fresh_crashes.unionByName(crashes.where(F.col(JOIN_KEY).isNull()))
-    fresh = fact_rows(SplitFact(fresh_crashes, _semi_join_checked(people, keys, JOIN_KEY), JOIN_KEY))
+    fresh = fact_rows(SplitFact(fresh_crashes, people.join(keys, JOIN_KEY, "left_semi"), JOIN_KEY))
     fresh_stored = to_storage_types(fresh).withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
 
     content = kept.select(*FACT_COLUMNS, BUCKET_COLUMN).unionByName(fresh_stored)
