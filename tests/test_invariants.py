@@ -91,3 +91,24 @@ def test_crashes_without_people_match_null_person_rows(spark, sf001):
     null_keys = split.crashes.where(F.col("crash_record_id").isNull()).count()
     unmatched = fact_rows(split).where(F.col("injury_classification").isNull()).count()
     assert docs + null_keys == unmatched
+
+
+def test_checked_broadcast_and_shuffle_paths_agree(spark, sf001):
+    from crashlake.operators.relational import anti_join_checked
+
+    rows = tables.read_table(spark, sf001, tables.PERSON_EXPORT)
+    bad = ingest.rejected_people_files(rows)
+    small = anti_join_checked(rows, bad, "source_file")
+    large = anti_join_checked(rows, bad, "source_file", limit=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert bad.count() > 1
+    assert_same_rows(spark_rows(large), spark_rows(small), "anti join paths")
+
+
+def test_refresh_over_many_touched_keys_uses_the_shuffle_path(spark, sf001, monkeypatch):
+    from crashlake.plans import etl
+
+    monkeypatch.setattr(etl, "BROADCAST_KEY_LIMIT", 1)
+    monkeypatch.setattr(etl._checked_small, "__defaults__", (1,))
+    refreshed = spark_rows(etl.refresh_fact_table_incremental(spark, sf001))
+    assert_same_rows(refreshed, spark_rows(etl.crash_etl_full_run(spark, sf001)), "refresh")
