@@ -138,23 +138,30 @@ def touched_crash_keys(new_docs: DataFrame) -> DataFrame:
     return crash_since(new_docs).select(JOIN_KEY)
 
 
+def with_key_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``df`` with its crash-key bucket, the layout column of bucketed tables."""
+    return df.withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
+
+
 def refresh_fact_buckets(
     spark: SparkSession,
     fact_path: str,
     touched: DataFrame,
-    crash_staging: DataFrame,
-    people_staging: DataFrame,
+    clean_crash_rows: DataFrame,
+    clean_people_rows: DataFrame,
     scratch: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> int:
     """Rewrite the fact rows of the crash keys in ``touched``; returns the buckets rewritten.
 
-    The rows of touched keys are recomputed from the whole staging; the
-    other rows of the touched buckets are carried over unchanged. A NULL in
-    ``touched`` stands for crashes without a key, whose rows are recomputed
-    too. The new bucket contents are first written to ``scratch`` (so the
-    table is never overwritten while being read) and then replace only
-    those buckets, leaving every other file of the table as it was.
+    ``clean_crash_rows`` and ``clean_people_rows`` are all clean rows so far,
+    with their ``key_bucket``; when they are stored laid out by bucket, only
+    the touched buckets are read. The rows of touched keys are recomputed;
+    the other rows of the touched buckets are carried over unchanged. A NULL
+    in ``touched`` stands for crashes without a key, whose rows are
+    recomputed too. The new bucket contents are first written to ``scratch``
+    (so the table is never overwritten while being read) and then replace
+    only those buckets, leaving every other file of the table as it was.
     """
     keys = touched.where(F.col(JOIN_KEY).isNotNull()).select(JOIN_KEY).distinct()
     bucket_rows = touched.select(key_bucket(buckets=buckets).alias(BUCKET_COLUMN)).distinct().collect()
@@ -169,8 +176,9 @@ def refresh_fact_buckets(
     if has_null:
         kept = kept.where(F.col(JOIN_KEY).isNotNull())
 
-    crashes = clean_crashes(crash_staging)
-    people = clean_people(people_staging)
+    in_touched = F.col(BUCKET_COLUMN).isin(touched_buckets)
+    crashes = clean_crash_rows.where(in_touched).drop(BUCKET_COLUMN)
+    people = clean_people_rows.where(in_touched).drop(BUCKET_COLUMN)
     fresh_crashes = crashes.join(keys, JOIN_KEY, "left_semi")
     if has_null:
         fresh_crashes = fresh_crashes.unionByName(crashes.where(F.col(JOIN_KEY).isNull()))
@@ -213,8 +221,8 @@ def refresh_fact_table_incremental(spark: SparkSession, data_dir: str) -> DataFr
         spark,
         fact_path,
         touched_crash_keys(new_docs),
-        staging.read(),
-        people_staging,
+        with_key_bucket(clean_crashes(staging.read())),
+        with_key_bucket(clean_people(people_staging)),
         os.path.join(folder, "scratch"),
     )
     return from_storage_types(spark.read.parquet(fact_path).drop(BUCKET_COLUMN))

@@ -20,7 +20,11 @@ BATCH_COLUMN = "load_batch"
 
 
 class StagingCollection:
-    """A staging collection rooted at ``root``, optionally on top of a read-only ``base`` frame."""
+    """A staging collection rooted at ``root``, optionally on top of a read-only ``base`` frame.
+
+    With ``partition_by``, each batch is also laid out by that column, so
+    readers that filter on it read only the matching folders.
+    """
 
     def __init__(
         self,
@@ -28,14 +32,19 @@ class StagingCollection:
         root: str,
         schema: T.StructType,
         base: DataFrame | None = None,
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.base = base
+        self.partition_by = partition_by
         self._batched_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
         # An empty batch 0 marks the collection as existing, so reads never miss the folder.
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(self._batch_path(0))
+        marker = spark.createDataFrame([], schema).write.mode("ignore")
+        if partition_by:
+            marker = marker.partitionBy(partition_by)
+        marker.parquet(self._batch_path(0))
 
     def _batch_path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"{BATCH_COLUMN}={int(batch_id)}")
@@ -64,5 +73,8 @@ class StagingCollection:
         if batch_id <= 0:
             raise ValueError("batch ids start at 1")
         path = self._batch_path(batch_id)
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(path)
         return batch_id, self.spark.read.schema(self.schema).parquet(path)

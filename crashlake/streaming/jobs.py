@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.layout import JOIN_KEY, MISSING_NUMBER, PEOPLE_FIELDS, STAGED_PEOPLE_SCHEMA
+from crashlake.layout import (
+    CLEAN_CRASH_SCHEMA,
+    CLEAN_PEOPLE_SCHEMA,
+    JOIN_KEY,
+    MISSING_NUMBER,
+    PEOPLE_FIELDS,
+    STAGED_PEOPLE_SCHEMA,
+)
 from crashlake.operators import ingest
 from crashlake.operators.cleaning import clean_crashes, clean_people
 from crashlake.operators.relational import BROADCAST_KEY_LIMIT, SplitFact
@@ -24,6 +31,7 @@ from crashlake.plans.etl import (
     BUCKET_COLUMN,
     refresh_fact_buckets,
     touched_crash_keys,
+    with_key_bucket,
     write_bucketed_fact,
 )
 from crashlake.plans.fact_table import fact_rows
@@ -187,15 +195,28 @@ def stream_fact_table(
     """Keep the stored fact table current while crash and people files arrive.
 
     Both file streams feed one query, so one checkpoint records the progress
-    of both. Each batch stages its crash entries and people rows, then
+    of both. Each batch stages its crash entries and people rows, appends
+    their clean rows to clean tables laid out by crash-key bucket, then
     rewrites the fact rows of every crash key it touched (see
-    :func:`~crashlake.plans.etl.refresh_fact_buckets`): a crash's row
-    without people is replaced once people match, however late they come.
+    :func:`~crashlake.plans.etl.refresh_fact_buckets`), reading only the
+    touched buckets. A crash's row without people is replaced once people
+    match, however late they come.
     """
     crash_staging = StagingCollection(
         spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, crash_staging_base
     )
     people_staging = StagingCollection(spark, os.path.join(folder, "people_staging"), STAGED_PEOPLE_SCHEMA)
+    crash_schema = T.StructType(list(CLEAN_CRASH_SCHEMA.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    people_schema = T.StructType(list(CLEAN_PEOPLE_SCHEMA.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    base_clean_path = os.path.join(folder, "clean_crash_base")
+    base_clean = with_key_bucket(clean_crashes(crash_staging_base))
+    base_clean.write.mode("ignore").partitionBy(BUCKET_COLUMN).parquet(base_clean_path)
+    clean_crash_batches = StagingCollection(
+        spark, os.path.join(folder, "clean_crashes"), crash_schema, partition_by=BUCKET_COLUMN
+    )
+    clean_people_batches = StagingCollection(
+        spark, os.path.join(folder, "clean_people"), people_schema, partition_by=BUCKET_COLUMN
+    )
     fact_path = os.path.join(folder, "traffic_incidents")
     start = fact_rows(SplitFact(clean_crashes(crash_staging_base), clean_people(people_staging.read()), JOIN_KEY))
     write_bucketed_fact(start, fact_path, mode="ignore")
@@ -213,17 +234,21 @@ def stream_fact_table(
         staged = crash_staging.read(before=batch_id).select("doc_id")
         _, new_docs = crash_staging.write_batch(ingest.new_crash_documents(entries, staged), batch_id)
         _, new_people = people_staging.write_batch(ingest.stage_people_rows(rows), batch_id)
-        people_keys = clean_people(new_people).select(JOIN_KEY).where(F.col(JOIN_KEY).isNotNull())
+        clean_crash_batches.write_batch(with_key_bucket(clean_crashes(new_docs)), batch_id)
+        _, people_clean = clean_people_batches.write_batch(with_key_bucket(clean_people(new_people)), batch_id)
+        people_keys = people_clean.select(JOIN_KEY).where(F.col(JOIN_KEY).isNotNull())
         touched = touched_crash_keys(new_docs).unionByName(people_keys)
+        all_crashes = spark.read.schema(crash_schema).parquet(base_clean_path).unionByName(
+            clean_crash_batches.read(before=batch_id + 1)
+        )
         refresh_fact_buckets(
             spark,
             fact_path,
             touched,
-            crash_staging.read(before=batch_id + 1),
-            people_staging.read(before=batch_id + 1),
+            all_crashes,
+            clean_people_batches.read(before=batch_id + 1),
             os.path.join(folder, "scratch", str(batch_id)),
         )
 
     _run(merged, process, os.path.join(folder, "checkpoint"), f"fact_table_{abs(hash(folder))}")
     return from_storage_types(spark.read.parquet(fact_path).drop(BUCKET_COLUMN))
-
