@@ -7,7 +7,7 @@ named for what it computes.
 
 from __future__ import annotations
 
-from crashlake.layout import CRASH_FIELDS
+from crashlake.layout import CRASH_FIELDS, PEOPLE_FIELDS
 
 _NUMERIC = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 _ISO = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"
@@ -261,6 +261,82 @@ RESUME_CRASH_INGEST_SQL = (
     _EXPORT_FIRST + f" SELECT * FROM crash_staging UNION ALL SELECT {_DOC_FIELDS} FROM fresh"
 )
 
+# Crash staging after the export load: staging plus the first new entry per row_id.
+RESUMED_STAGING_SQL_CTE = _EXPORT_FIRST[len("\nWITH "):] + f""",
+resumed_staging AS (SELECT * FROM crash_staging UNION ALL SELECT {_DOC_FIELDS} FROM fresh)"""
+
+FULL_RUN_FACT_SQL = (
+    "WITH "
+    + ",".join([
+        RESUMED_STAGING_SQL_CTE,
+        PEOPLE_STAGING_SQL_CTE,
+        CLEAN_CRASHES_SQL_CTE.replace("FROM crash_staging WHERE", "FROM resumed_staging WHERE"),
+        CLEAN_PEOPLE_SQL_CTE,
+        FACT_SQL_CTE,
+    ])
+    + " SELECT * FROM fact"
+)
+
+CRASH_CONFLICTING_VERSIONS_SQL = f"""
+WITH occurrences AS (
+  SELECT row_id, [{", ".join(CRASH_FIELDS)}] AS version, true AS staged FROM crash_staging
+  UNION ALL
+  SELECT cells[1] AS row_id, [{", ".join(f"cells[{i + 1}]" for i in range(len(CRASH_FIELDS)))}] AS version,
+         false AS staged
+  FROM crash_export WHERE cells[1] IS NOT NULL
+)
+SELECT row_id, count(*)::BIGINT AS copies, count(DISTINCT version)::BIGINT AS versions, bool_or(staged) AS staged
+FROM occurrences GROUP BY row_id HAVING count(*) >= 2"""
+
+_PEOPLE_COLUMNS = ", ".join(PEOPLE_FIELDS)
+REPEATED_PEOPLE_RECORDS_SQL = f"""
+SELECT person_id, crash_record_id, count(*)::BIGINT AS copies, count(DISTINCT source_file)::BIGINT AS files,
+       count(DISTINCT (source_file, line_no))::BIGINT AS lines
+FROM person_export GROUP BY {_PEOPLE_COLUMNS} HAVING count(*) >= 2"""
+
+_CRASH_TYPES = [("crash_record_id", "type"), ("crash_date", "type"), ("crash_hour", "type"),
+                ("weather_condition", "type"), ("lighting_condition", "type"),
+                ("prim_contributory_cause", "type"), ("location", "type"), ("latitude", "type"),
+                ("longitude", "type")]
+VALIDATE_CRASH_CONTRACT_SQL = "WITH " + CLEAN_CRASHES_SQL_CTE + " " + " UNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", '{r}' AS rule, 0::BIGINT AS violations" for c, r in _CRASH_TYPES]
+    + ["SELECT 'crash_record_id', 'not_null', count(*) FILTER (WHERE crash_record_id IS NULL)::BIGINT "
+       "FROM clean_crashes"]
+)
+
+_PEOPLE_TYPES = ["crash_record_id", "age", "sex", "injury_classification", "safety_equipment",
+                 "airbag_deployed", "driver_action", "physical_condition", "cell_phone_use"]
+VALIDATE_PEOPLE_CONTRACT_SQL = "WITH " + PEOPLE_STAGING_SQL_CTE + "," + CLEAN_PEOPLE_SQL_CTE + " " + " UNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", 'type' AS rule, 0::BIGINT AS violations" for c in _PEOPLE_TYPES]
+    + ["SELECT 'crash_record_id', 'not_null', count(*) FILTER (WHERE crash_record_id IS NULL)::BIGINT "
+       "FROM clean_people"]
+)
+
+PROFILE_OLDEST_NEWEST_SQL = "WITH " + PEOPLE_STAGING_SQL_CTE + """,
+c AS (SELECT doc_id, crash_record_id, crash_date FROM crash_staging WHERE crash_date >= '2024-01-01T00:00:00'),
+p AS (SELECT person_id, source_file, line_no, crash_record_id, crash_date FROM people_staging
+      WHERE crash_date >= TIMESTAMP '2024-01-01 00:00:00'),
+ends AS (
+  (SELECT 'crashes' AS collection, 'oldest' AS "end", doc_id AS record_id, crash_record_id, crash_date
+   FROM c ORDER BY crash_date, doc_id LIMIT 1)
+  UNION ALL
+  (SELECT 'crashes', 'newest', doc_id, crash_record_id, crash_date FROM c ORDER BY crash_date DESC, doc_id LIMIT 1)
+  UNION ALL
+  (SELECT 'people', 'oldest', person_id, crash_record_id, strftime(crash_date, '%Y-%m-%d %H:%M:%S') FROM p
+   ORDER BY crash_date, person_id NULLS LAST, source_file, line_no LIMIT 1)
+  UNION ALL
+  (SELECT 'people', 'newest', person_id, crash_record_id, strftime(crash_date, '%Y-%m-%d %H:%M:%S') FROM p
+   ORDER BY crash_date DESC, person_id NULLS LAST, source_file, line_no LIMIT 1)
+)
+SELECT * FROM ends"""
+
+EXPORT_FACT_TABLE_TO_DATABASE_SQL = _WITH_FACT + """
+SELECT crash_record_id, crash_date, crash_hour, weather_condition, lighting_condition, prim_contributory_cause,
+       location, CAST(latitude AS DECIMAL(18,9)) AS latitude, CAST(longitude AS DECIMAL(18,9)) AS longitude,
+       CAST(age AS DECIMAL(18,9)) AS age, sex, injury_classification, safety_equipment, airbag_deployed,
+       driver_action, physical_condition, cell_phone_use
+FROM fact"""
+
 ENTRY_SHAPE_VIOLATIONS_SQL = """
 SELECT source_file, entry_pos, CAST(len(cells) AS INTEGER) AS cells_count, cells[1] AS row_id
 FROM crash_export WHERE cells IS NULL OR len(cells) <> 56"""
@@ -302,5 +378,17 @@ ORACLE_SQL: dict[str, str] = {
     "people_date_violations": PEOPLE_DATE_VIOLATIONS_SQL,
     "ingest_crash_export": INGEST_CRASH_EXPORT_SQL,
     "resume_crash_ingest": RESUME_CRASH_INGEST_SQL,
+    "crash_etl_full_run": FULL_RUN_FACT_SQL,
+    "refresh_fact_table_incremental": FULL_RUN_FACT_SQL,
+    "stream_fact_table": FULL_RUN_FACT_SQL,
+    "stream_crash_ingest": RESUME_CRASH_INGEST_SQL,
+    "stream_people_ingest": INGEST_PEOPLE_EXPORT_SQL,
+    "stream_hourly_counts": REPORT_BY_HOUR_SQL,
+    "crash_conflicting_versions": CRASH_CONFLICTING_VERSIONS_SQL,
+    "repeated_people_records": REPEATED_PEOPLE_RECORDS_SQL,
+    "validate_crash_contract": VALIDATE_CRASH_CONTRACT_SQL,
+    "validate_people_contract": VALIDATE_PEOPLE_CONTRACT_SQL,
+    "profile_oldest_newest": PROFILE_OLDEST_NEWEST_SQL,
+    "export_fact_table_to_database": EXPORT_FACT_TABLE_TO_DATABASE_SQL,
     "crash_record_reissues": CRASH_RECORD_REISSUES_SQL,
 }

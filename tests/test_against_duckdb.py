@@ -42,11 +42,22 @@ JOBS = {
     "people_date_violations": jobs.people_date_violations,
     "ingest_crash_export": jobs.ingest_crash_export,
     "resume_crash_ingest": jobs.resume_crash_ingest,
+    "crash_etl_full_run": etl.crash_etl_full_run,
+    "refresh_fact_table_incremental": etl.refresh_fact_table_incremental,
+    "crash_conflicting_versions": jobs.crash_conflicting_versions,
+    "repeated_people_records": jobs.repeated_people_records,
+    "validate_crash_contract": jobs.validate_crash_contract,
+    "validate_people_contract": jobs.validate_people_contract,
+    "profile_oldest_newest": jobs.profile_oldest_newest,
+    "export_fact_table_to_database": jobs.export_fact_table_to_database,
 }
 
+# Streams end equal to their batch counterparts; they are run with landing folders elsewhere.
+STREAMS = {"stream_fact_table", "stream_crash_ingest", "stream_people_ingest", "stream_hourly_counts"}
+
 
 def test_every_statement_has_a_job():
-    assert set(ORACLE_SQL) == set(JOBS)
+    assert set(ORACLE_SQL) - STREAMS == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -57,10 +68,3 @@ def test_job_matches_sql(spark, data_root, name, scale):
     expected = duckdb_rows(data_dir, ORACLE_SQL[name])
     assert_same_rows(actual, expected, name)
 
-
-def test_full_run_matches_fact_of_resumed_staging(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    full = spark_rows(etl.crash_etl_full_run(spark, data_dir))
-    assert len(full) > 0
-    refreshed = spark_rows(etl.refresh_fact_table_incremental(spark, data_dir))
-    assert_same_rows(refreshed, full, "incremental refresh")
