@@ -28,17 +28,37 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading on the order of 100 TB. Shuffles start
+# with many partitions and adaptive execution coalesces them to about the
+# advisory size; file splits are large enough that a scan task reads a few
+# hundred megabytes; partitions over the skew threshold are split; broadcasts
+# stay small enough to ship to a thousand executors.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "16384",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "crashlake",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create or get a session with the settings the jobs rely on."""
+    """Create or get a session with the settings the jobs rely on (and :data:`CLUSTER_CONF` if ``cluster``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    settings = dict(RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
