@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,17 +71,29 @@ def run_crash_etl(
     result.fact_rows = built.load.rows_written
 
     stored = from_storage_types(spark.read.parquet(result.fact_path))
-    outputs = dict(SEVEN_REPORTS)
-    for name, report in outputs.items():
-        path = os.path.join(folder, "reports", name)
-        report(stored).write.mode("overwrite").parquet(path)
-        result.outputs[name] = path
-    profile_path = os.path.join(folder, "reports", "profile_staging")
-    quality.profile_staging(crash_staging.read(), people_staging).write.mode("overwrite").parquet(profile_path)
-    result.outputs["profile_staging"] = profile_path
+    outputs = {name: report(stored) for name, report in SEVEN_REPORTS.items()}
+    outputs["profile_staging"] = quality.profile_staging(crash_staging.read(), people_staging)
+    result.outputs = write_all(outputs, os.path.join(folder, "reports"))
     return result
 
 
+def write_all(frames: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write independent frames to ``folder/<name>`` as concurrent Spark jobs; returns their paths.
+
+    The jobs share the cluster instead of queueing behind one another. Every
+    write is awaited, and the first failure is raised.
+    """
+    paths = {name: os.path.join(folder, name) for name in frames}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [
+            pool.submit(lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+            for name, df in frames.items()
+        ]
+        for future in futures:
+            future.result()
+    return paths
+
+
 def crash_etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ETL on the tables of ``data_dir``; returns the stored fact table with doubles."""
     folder = new_run_folder(spark, "crash_etl_full_run")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashlake.layout import CRASH_CUTOFF_TEXT, FACT_COLUMNS, JOIN_KEY, PEOPLE_CUTOFF
 from crashlake.operators.cleaning import clean_crashes, clean_people
@@ -49,17 +49,20 @@ def build_and_store(
 ) -> BuildResult:
     """Validate both sides, then replace the stored fact table.
 
-    A crash-side violation (wrong type, NULL crash key) stops the build
-    before anything is written. NULL person keys are only reported: those
-    rows cannot join and the left join drops them.
+    Both checks run as concurrent jobs. A crash-side violation (wrong type,
+    NULL crash key) stops the build before anything is written. NULL person
+    keys are only reported: those rows cannot join and the left join drops
+    them.
     """
-    crash_v = validate_crash_contract(split.crashes).where(F.col("violations") > 0).collect()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        crash_job = pool.submit(validate_crash_contract(split.crashes).collect)
+        people_job = pool.submit(validate_people_contract(split.people).collect)
+        crash_rows, people_rows = crash_job.result(), people_job.result()
+    crash_v = [r for r in crash_rows if r["violations"] > 0]
     if crash_v:
         detail = ", ".join(f"{r['column']}/{r['rule']}={r['violations']}" for r in crash_v)
         raise ContractViolation(f"clean crashes break their contract: {detail}")
-    people_v = {
-        (r["column"], r["rule"]): r["violations"] for r in validate_people_contract(split.people).collect()
-    }
+    people_v = {(r["column"], r["rule"]): r["violations"] for r in people_rows}
     type_errors = {k: v for k, v in people_v.items() if k[1] == "type" and v}
     if type_errors:
         raise ContractViolation(f"clean people break their contract: {type_errors}")
