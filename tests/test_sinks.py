@@ -18,6 +18,7 @@ from crashlake.plans.fact_table import build_and_store, fact_rows
 from crashlake.sinks.fact_store import EmptyLoad, export_fact_table_jdbc, replace_fact_table
 from tests.support import assert_same_rows, spark_rows
 
+# Made-up fact rows for the test.
 ROWS = [
     ("K1", None, 7, "CLEAR", "DAYLIGHT", "CAUSE", "POINT A", 41.123456789, -87.5, 30.0, "M", "FATAL",
      "BELT", "No Data", "NONE", "NORMAL", "N"),
