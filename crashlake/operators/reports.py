@@ -250,3 +250,46 @@ def split_by_value(report: DataFrame, column: str, values) -> dict:
 def stacked_totals(report: DataFrame, x: str, y: str) -> DataFrame:
     """Heights of stacked bars: ``y`` summed over the stacked series for each ``x``."""
     return report.groupBy(x).agg(F.sum(y).cast("bigint").alias(y)).transform(lambda df: sorted_small(df, x))
+
+
+# Injury classes counted as severe: killed or seriously injured.
+SEVERE_INJURIES = ("FATAL", "INCAPACITATING INJURY")
+
+
+def injury_severity_by_cause(fact: FactLike, severe=SEVERE_INJURIES) -> DataFrame:
+    """Per primary cause: matched people, those severely injured, and their share.
+
+    Causes are ranked by harm rather than by volume: highest severe share
+    first, then most people, then cause.
+    """
+    counts = grouped_counts(
+        fact,
+        ["prim_contributory_cause", "injury_classification"],
+        "_n",
+        where=F.col("injury_classification").isNotNull(),
+        matched_only=True,
+    )
+    is_severe = F.col("injury_classification").isin(*severe)
+    per_cause = counts.groupBy("prim_contributory_cause").agg(
+        F.sum("_n").cast("bigint").alias("people"),
+        F.sum(F.when(is_severe, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("severe"),
+    )
+    return sorted_small(
+        per_cause.withColumn("severe_share", F.col("severe") / F.col("people")),
+        F.desc("severe_share"), F.desc("people"), "prim_contributory_cause",
+    )
+
+
+def report_person_type_injury(fact: FactLike) -> DataFrame:
+    """Person cases per person type (driver, passenger, pedestrian, ...) and injury class.
+
+    The fact table must carry ``person_type`` beside the person columns.
+    """
+    counts = grouped_counts(
+        fact,
+        ["person_type", "injury_classification"],
+        "cases",
+        where=F.col("injury_classification").isNotNull(),
+        matched_only=True,
+    )
+    return sorted_small(counts, "person_type", "injury_classification")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.layout import STAGED_CRASH_COLUMNS, STAGED_PEOPLE_SCHEMA
+from crashlake.functions.parsing import blank_to_null, label_or_sentinel
+from crashlake.layout import JOIN_KEY, NO_DATA, STAGED_CRASH_COLUMNS, STAGED_PEOPLE_SCHEMA
 from crashlake.operators import analytics, ingest, quality, reports
-from crashlake.operators.cleaning import clean_crashes, clean_people
+from crashlake.operators.cleaning import clean_crashes, clean_people, people_since
 from crashlake.operators.relational import SplitFact
 from crashlake.plans.fact_table import build_and_store, fact_rows, split_fact
 from crashlake.session import new_run_folder
@@ -224,6 +225,21 @@ def report_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_by_weekday_hour(_split(spark, data_dir))
 
 
+def injury_severity_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.injury_severity_by_cause(_split(spark, data_dir))
+
+
+def report_person_type_injury(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per person type and injury class; the person side keeps its cleaned person_type."""
+    split = _split(spark, data_dir)
+    people = people_since(_people_staging(spark, data_dir)).select(
+        blank_to_null("crash_record_id").alias("crash_record_id"),
+        label_or_sentinel("injury_classification", NO_DATA).alias("injury_classification"),
+        label_or_sentinel("person_type", NO_DATA).alias("person_type"),
+    )
+    return reports.report_person_type_injury(SplitFact(split.crashes, people, JOIN_KEY))
+
+
 def report_by_hour_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_by_hour_distinct_crashes(_split(spark, data_dir))
 

@@ -106,6 +106,23 @@ REPORT_BY_WEEKDAY_HOUR_SQL = _WITH_FACT + """
 SELECT CAST(dayofweek(crash_date) + 1 AS INTEGER) AS day_of_week, coalesce(crash_hour, -1) AS crash_hour,
        count(*)::BIGINT AS num_rows FROM fact GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2"""
 
+INJURY_SEVERITY_BY_CAUSE_SQL = _WITH_FACT + """
+SELECT prim_contributory_cause, count(*)::BIGINT AS people,
+       count(*) FILTER (WHERE injury_classification IN ('FATAL', 'INCAPACITATING INJURY'))::BIGINT AS severe,
+       count(*) FILTER (WHERE injury_classification IN ('FATAL', 'INCAPACITATING INJURY')) / count(*) AS severe_share
+FROM fact WHERE injury_classification IS NOT NULL GROUP BY 1 ORDER BY 4 DESC, 2 DESC, 1"""
+
+REPORT_PERSON_TYPE_INJURY_SQL = "WITH " + ",".join([PEOPLE_STAGING_SQL_CTE, CLEAN_CRASHES_SQL_CTE]) + """
+, typed_people AS (
+  SELECT nullif(crash_record_id, '') AS crash_record_id,
+         coalesce(nullif(injury_classification, ''), 'No Data') AS injury_classification,
+         coalesce(nullif(person_type, ''), 'No Data') AS person_type
+  FROM people_staging WHERE crash_date >= TIMESTAMP '2024-01-01 00:00:00'
+)
+SELECT p.person_type, p.injury_classification, count(*)::BIGINT AS cases
+FROM clean_crashes c JOIN typed_people p ON c.crash_record_id = p.crash_record_id
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
 REPORT_AGE_SEX_INJURY_SQL = _WITH_FACT + """
 SELECT age, sex, injury_classification, count(*)::BIGINT AS cases FROM fact
 WHERE injury_classification IS NOT NULL AND sex IN ('M', 'F') AND age IS NOT NULL AND age <> -1
@@ -353,6 +370,8 @@ ORACLE_SQL: dict[str, str] = {
     "report_by_hour": REPORT_BY_HOUR_SQL,
     "report_by_hour_distinct_crashes": REPORT_BY_HOUR_DISTINCT_CRASHES_SQL,
     "report_by_weekday_hour": REPORT_BY_WEEKDAY_HOUR_SQL,
+    "injury_severity_by_cause": INJURY_SEVERITY_BY_CAUSE_SQL,
+    "report_person_type_injury": REPORT_PERSON_TYPE_INJURY_SQL,
     "report_age_sex_injury": REPORT_AGE_SEX_INJURY_SQL,
     "age_values_by_sex": AGE_VALUES_BY_SEX_SQL,
     "report_safety": REPORT_SAFETY_SQL,

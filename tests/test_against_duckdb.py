@@ -17,6 +17,8 @@ JOBS = {
     "report_by_hour": jobs.report_by_hour,
     "report_by_hour_distinct_crashes": jobs.report_by_hour_distinct_crashes,
     "report_by_weekday_hour": jobs.report_by_weekday_hour,
+    "injury_severity_by_cause": jobs.injury_severity_by_cause,
+    "report_person_type_injury": jobs.report_person_type_injury,
     "report_age_sex_injury": jobs.report_age_sex_injury,
     "age_values_by_sex": jobs.age_values_by_sex,
     "report_safety": jobs.report_safety,
