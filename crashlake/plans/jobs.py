@@ -9,6 +9,7 @@ modified.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,8 @@ from crashlake.sources import tables
 from crashlake.sources.export_json import parse_crash_export_text, rejected_crash_texts
 from crashlake.sources.people_csv import parse_people_csv_text
 
+log = logging.getLogger(__name__)
+
 STAGED_CRASH_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGED_CRASH_COLUMNS])
 
 
@@ -83,7 +86,27 @@ def load_crash_export(
     if read == 0:
         raise EmptyLoad("the crash export holds no readable entry")
     n_written = written.count()
-    return written, {"entries_read": read, "written": n_written, "skipped": read - n_written, "batch": batch_id}
+    counts = {"entries_read": read, "written": n_written, "skipped": read - n_written, "batch": batch_id}
+    log.info("crash load into %s: %s", collection.root, counts)
+    return written, counts
+
+
+def load_people_rows(
+    rows: DataFrame, collection: StagingCollection, line_col: str = "line_no"
+) -> tuple[DataFrame, dict[str, int]]:
+    """Append the rows of accepted people files to ``collection``; returns the written rows and counts.
+
+    Rows read are counted during the write itself; rows written are those of
+    the batch as read back.
+    """
+    obs = Observation(f"people_rows_{collection.root}")
+    counted = rows.observe(obs, F.count(F.lit(1)).alias("read"))
+    batch_id, written = collection.write_batch(ingest.stage_people_rows(counted, line_col=line_col))
+    read = int(obs.get.get("read", 0))
+    n_written = written.count()
+    counts = {"rows_read": read, "written": n_written, "rejected": read - n_written, "batch": batch_id}
+    log.info("people load into %s: %s", collection.root, counts)
+    return written, counts
 
 
 def ingest_crash_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +136,7 @@ def ingest_people_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the people export to people staging; files with a bad crash date are rejected whole."""
     run = new_run_folder(spark, "ingest_people_export")
     collection = StagingCollection(spark, os.path.join(run, "people_staging"), STAGED_PEOPLE_SCHEMA)
-    _, written = collection.write_batch(_people_staging(spark, data_dir))
+    written, _ = load_people_rows(_person_export(spark, data_dir), collection)
     return written
 
 
@@ -352,12 +375,11 @@ def ingest_people_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw people CSV files with a strictly parsed crash date; bad files are rejected whole."""
     run = new_run_folder(spark, "ingest_people_text_files")
     records = parse_people_csv_text(_export_texts(spark, data_dir, "people"))
-    staged = ingest.stage_people_rows(records, line_col="record_no")
     schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("record_no", T.LongType())]
         + STAGED_PEOPLE_SCHEMA.fields[2:]
     )
     collection = StagingCollection(spark, os.path.join(run, "people_staging"), schema)
-    _, written = collection.write_batch(staged)
+    written, _ = load_people_rows(records, collection, line_col="record_no")
     return written
 

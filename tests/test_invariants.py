@@ -112,3 +112,13 @@ def test_refresh_over_many_touched_keys_uses_the_shuffle_path(spark, sf001, monk
     monkeypatch.setattr(etl._checked_small, "__defaults__", (1,))
     refreshed = spark_rows(etl.refresh_fact_table_incremental(spark, sf001))
     assert_same_rows(refreshed, spark_rows(etl.crash_etl_full_run(spark, sf001)), "refresh")
+
+
+def test_people_load_reports_rows_read_and_written(spark, sf001):
+    run = tempfile.mkdtemp(prefix="people-counts-")
+    collection = StagingCollection(spark, os.path.join(run, "p"), jobs.STAGED_PEOPLE_SCHEMA)
+    rows = tables.read_table(spark, sf001, tables.PERSON_EXPORT)
+    written, counts = jobs.load_people_rows(rows, collection)
+    assert counts["rows_read"] == rows.count()
+    assert counts["written"] == written.count() == ingest.stage_people_rows(rows).count()
+    assert counts["rejected"] == ingest.people_file_audit(rows).where("NOT accepted").agg(F.sum("rows")).first()[0]
