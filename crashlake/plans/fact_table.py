@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from crashlake.operators.quality import (
 from crashlake.operators.relational import SplitFact
 from crashlake.sinks.fact_store import LoadReport, replace_fact_table
 
+log = logging.getLogger(__name__)
+
 
 def split_fact(
     crash_staging: DataFrame,
@@ -66,5 +69,9 @@ def build_and_store(
     type_errors = {k: v for k, v in people_v.items() if k[1] == "type" and v}
     if type_errors:
         raise ContractViolation(f"clean people break their contract: {type_errors}")
+    null_keys = int(people_v.get((JOIN_KEY, "not_null"), 0))
+    if null_keys:
+        log.warning("%d clean person rows have no crash key; the left join drops them", null_keys)
     load = replace_fact_table(fact_rows(split), path, namespace, table)
-    return BuildResult(load, int(people_v.get((JOIN_KEY, "not_null"), 0)))
+    log.info("fact table %s replaced at %s: %d rows written", load.table, load.path, load.rows_written)
+    return BuildResult(load, null_keys)
