@@ -9,6 +9,8 @@ import csv
 import io
 import json
 
+import pytest
+
 from crashlake.layout import PEOPLE_FIELDS
 from crashlake.sources.export_json import crash_file_verdicts, parse_crash_export_text
 from crashlake.sources.people_csv import parse_people_csv_text
@@ -108,3 +110,58 @@ def test_header_columns_matched_by_name(spark):
     body = "AGE,PERSON_ID,SEX\n34,P1,M\n"
     row = parse_people_csv_text(_texts(spark, {"reordered.csv": body})).first()
     assert (row["person_id"], row["age"], row["sex"], row["crash_date"]) == ("P1", "34", "M", None)
+
+
+def _python_crash_entries(texts):
+    """Entries of loadable crash bodies read with Python's json module (numbers as their literal text)."""
+    out, rejected = [], {}
+    for name, body in texts:
+        try:
+            doc = json.loads(body, parse_float=str, parse_int=str)
+        except ValueError:
+            rejected[name] = "malformed"
+            continue
+        data = doc.get("data") if isinstance(doc, dict) else None
+        if not isinstance(data, list) or any(e is not None and not isinstance(e, list) for e in data):
+            rejected[name] = "malformed"
+            continue
+        if any(e is None or len(e) == 0 or e[0] is None for e in data):
+            rejected[name] = "missing_row_id"
+            continue
+        for pos, entry in enumerate(data):
+            cells = [c if c is None or isinstance(c, str) else json.dumps(c, separators=(",", ":")) for c in entry]
+            out.append((name, pos, tuple(cells)))
+    return out, rejected
+
+
+def _json_cell(c):
+    if c is None:
+        return None
+    try:
+        v = json.loads(c)
+    except ValueError:
+        return c
+    return json.dumps(v, sort_keys=True) if isinstance(v, (dict, list)) else c
+
+
+def _normalised(rows):
+    return sorted((n, p, tuple(_json_cell(c) for c in cells)) for n, p, cells in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_crash_texts_match_python_json(spark, data_root, scale):
+    texts = spark.read.parquet(f"{data_root}/{scale}/export_texts.parquet").where("kind = 'crashes'")
+    expected, rejected = _python_crash_entries([(r[0], r[1]) for r in texts.select("file_name", "body").collect()])
+    got = parse_crash_export_text(texts).collect()
+    assert _normalised([(r[0], r[1], r[2]) for r in got]) == _normalised(expected)
+    verdicts = {r[0]: r[2] for r in crash_file_verdicts(texts).collect() if r[2] is not None}
+    assert verdicts == rejected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_people_texts_match_python_csv(spark, data_root, scale):
+    texts = spark.read.parquet(f"{data_root}/{scale}/export_texts.parquet").where("kind = 'people'")
+    parsed = parse_people_csv_text(texts)
+    for name, body in texts.select("file_name", "body").collect():
+        got = sorted(tuple(r)[1:] for r in parsed.where(parsed.source_file == name).collect())
+        assert got == sorted(_csv_reference(body)), name
