@@ -14,7 +14,7 @@ from crashlake.operators import ingest, quality, reports
 from crashlake.operators.cleaning import clean_crashes, clean_people, crash_since
 from crashlake.operators.relational import BROADCAST_KEY_LIMIT, SplitFact
 from crashlake.plans.fact_table import build_and_store, fact_rows
-from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export
+from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export, load_people_rows
 from crashlake.session import new_run_folder
 from crashlake.sinks.fact_store import from_storage_types, to_storage_types
 from crashlake.sinks.staging import StagingCollection
@@ -47,24 +47,34 @@ def run_crash_etl(
     crash_staging_base: DataFrame,
     person_export: DataFrame,
     folder: str,
+    people_mode: str = "replace",
 ) -> RunResult:
     """Ingest both exports, rebuild the fact table from the updated staging, then run every report.
 
     Steps run in order and an exception stops the run, so no later step
-    reads stale data. Crash staging grows insert-if-absent; people staging
-    is replaced, which makes a rerun repeatable. Reports and the staging
-    profile are written beside the fact table, all read from what was
-    written.
+    reads stale data. Crash staging grows insert-if-absent. People have no
+    key: with ``people_mode='replace'`` (the default) people staging is
+    replaced, which makes a rerun repeatable; with ``'append'`` each run
+    appends the accepted rows again, so a rerun repeats every person. Reports
+    and the staging profile are written beside the fact table, all read from
+    what was written.
     """
+    if people_mode not in ("replace", "append"):
+        raise ValueError("people_mode is 'replace' or 'append'")
     result = RunResult(folder, os.path.join(folder, "traffic_incidents"))
     crash_staging = StagingCollection(
         spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, crash_staging_base
     )
     _, result.crash_load = load_crash_export(spark, crash_export, crash_staging)
 
-    people_path = os.path.join(folder, "people_staging")
-    ingest.stage_people_rows(person_export).write.mode("overwrite").parquet(people_path)
-    people_staging = spark.read.schema(STAGED_PEOPLE_SCHEMA).parquet(people_path)
+    if people_mode == "replace":
+        people_path = os.path.join(folder, "people_staging")
+        ingest.stage_people_rows(person_export).write.mode("overwrite").parquet(people_path)
+        people_staging = spark.read.schema(STAGED_PEOPLE_SCHEMA).parquet(people_path)
+    else:
+        appended = StagingCollection(spark, os.path.join(folder, "people_batches"), STAGED_PEOPLE_SCHEMA)
+        load_people_rows(person_export, appended)
+        people_staging = appended.read()
 
     split = SplitFact(clean_crashes(crash_staging.read()), clean_people(people_staging), JOIN_KEY)
     built = build_and_store(split, result.fact_path)

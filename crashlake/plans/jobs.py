@@ -96,13 +96,11 @@ def load_people_rows(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Append the rows of accepted people files to ``collection``; returns the written rows and counts.
 
-    Rows read are counted during the write itself; rows written are those of
-    the batch as read back.
+    Rows read and rows written are counts of the input and of the batch as
+    read back; on Parquet both come from file metadata.
     """
-    obs = Observation(f"people_rows_{collection.root}")
-    counted = rows.observe(obs, F.count(F.lit(1)).alias("read"))
-    batch_id, written = collection.write_batch(ingest.stage_people_rows(counted, line_col=line_col))
-    read = int(obs.get.get("read", 0))
+    batch_id, written = collection.write_batch(ingest.stage_people_rows(rows, line_col=line_col))
+    read = rows.count()
     n_written = written.count()
     counts = {"rows_read": read, "written": n_written, "rejected": read - n_written, "batch": batch_id}
     log.info("people load into %s: %s", collection.root, counts)

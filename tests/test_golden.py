@@ -217,3 +217,32 @@ def test_age_labels(spark):
 
     df = spark.createDataFrame([(30.0,), (-1.0,), (4.5,)], "age double")
     assert [r[0] for r in df.select(number_label("age")).collect()] == ["30.0", "-1.0", "4.5"]
+
+
+@pytest.mark.parametrize("mode, second_run_rows", [("replace", 9), ("append", 15)])
+def test_rerun_of_the_full_run(spark, mode, second_run_rows):
+    import tempfile
+
+    from crashlake.plans.etl import run_crash_etl
+    from crashlake.plans.jobs import STAGED_CRASH_SCHEMA
+
+    entries = spark.createDataFrame(
+        [("crashes_a.json", i, _entry(v)) for i, v in enumerate(CRASHES)],
+        "source_file string, entry_pos bigint, cells array<string>",
+    )
+    rows = []
+    for i, p in enumerate(PEOPLE):
+        record = dict(zip(PEOPLE_HEADER, [None if v == "" else v for v in p]))
+        rows.append(("people_a.csv", i + 2, *[record.get(c) for c in PEOPLE_FIELDS]))
+    person_rows = spark.createDataFrame(
+        rows, "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in PEOPLE_FIELDS)
+    )
+    base = spark.createDataFrame([], STAGED_CRASH_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="golden-run-")
+    first = run_crash_etl(spark, entries, base, person_rows, folder, people_mode=mode)
+    assert first.fact_rows == 9 and first.crash_load["written"] == 8
+    second = run_crash_etl(spark, entries, base, person_rows, folder, people_mode=mode)
+    assert second.crash_load["written"] == 0
+    assert second.fact_rows == second_run_rows
+    by_hour = dict(spark.read.parquet(second.outputs["report_by_hour"]).collect())
+    assert sum(by_hour.values()) == second_run_rows
