@@ -361,18 +361,22 @@ def text_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_crash_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage raw crash JSON files: unreadable files are held back, new row_ids only."""
+    """Stage raw crash JSON files, new row_ids only; unreadable files are held back and listed in a quarantine."""
     run = new_run_folder(spark, "ingest_crash_text_files")
+    texts = _export_texts(spark, data_dir, "crashes")
+    held_back = os.path.join(run, "quarantine", "crash_texts")
+    rejected_crash_texts(texts).write.mode("overwrite").parquet(held_back)
     collection = _crash_collection(spark, run, _crash_staging(spark, data_dir))
-    entries = parse_crash_export_text(_export_texts(spark, data_dir, "crashes"))
-    written, _ = load_crash_export(spark, entries, collection)
+    written, _ = load_crash_export(spark, parse_crash_export_text(texts), collection)
     return written
 
 
 def ingest_people_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage raw people CSV files with a strictly parsed crash date; bad files are rejected whole."""
+    """Stage raw people CSV files with a strictly parsed crash date; bad files are rejected whole and listed."""
     run = new_run_folder(spark, "ingest_people_text_files")
     records = parse_people_csv_text(_export_texts(spark, data_dir, "people"))
+    held_back = os.path.join(run, "quarantine", "people_texts")
+    ingest.rejected_people_files(records).write.mode("overwrite").parquet(held_back)
     schema = T.StructType(
         [T.StructField("source_file", T.StringType()), T.StructField("record_no", T.LongType())]
         + STAGED_PEOPLE_SCHEMA.fields[2:]
