@@ -1,7 +1,7 @@
 """Readers for stored tables and raw crash and people export files."""
 
 from crashlake.sources.export_json import (
-    crash_file_verdicts,
+    crash_file_status,
     parse_crash_export_text,
     read_text_files,
     rejected_crash_texts,
@@ -12,7 +12,7 @@ from crashlake.sources.positional import entries_to_documents, entry_is_unusable
 from crashlake.sources.tables import read_staging, read_table, table_path
 
 __all__ = [
-    "crash_file_verdicts",
+    "crash_file_status",
     "entries_to_documents",
     "entry_is_unusable",
     "field_columns",

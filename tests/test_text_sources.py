@@ -12,7 +12,7 @@ import json
 import pytest
 
 from crashlake.layout import PEOPLE_FIELDS
-from crashlake.sources.export_json import crash_file_verdicts, parse_crash_export_text
+from crashlake.sources.export_json import crash_file_status, parse_crash_export_text
 from crashlake.sources.people_csv import parse_people_csv_text
 
 TEXT_SCHEMA = "file_name string, kind string, body string"
@@ -38,9 +38,9 @@ CRASH_BODIES = {
 }
 
 
-def test_crash_file_verdicts(spark):
-    verdicts = {r["source_file"]: r["reason"] for r in crash_file_verdicts(_texts(spark, CRASH_BODIES)).collect()}
-    assert verdicts == {
+def test_crash_file_status(spark):
+    statuses = {r["source_file"]: r["reason"] for r in crash_file_status(_texts(spark, CRASH_BODIES)).collect()}
+    assert statuses == {
         "a_good.json": None,
         "b_truncated.json": "malformed",
         "c_empty_entry.json": "missing_row_id",
@@ -65,7 +65,7 @@ def test_crash_entries_keep_cells(spark):
     assert [len(c) for _, _, c in got[3:]] == [1, 4]
 
 
-def _csv_reference(body):
+def _csv_expected(body):
     """The same file read by Python's csv module, as the expected records."""
     records = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
     header = [h.lower() for h in records[0]]
@@ -103,7 +103,7 @@ def test_people_csv_quotes_line_breaks_and_extra_cells(spark):
     assert parsed.columns == ["source_file", "record_no", *PEOPLE_FIELDS]
     for name, body in bodies.items():
         got = sorted(tuple(r)[1:] for r in parsed.where(parsed.source_file == name).collect())
-        assert got == sorted(_csv_reference(body)), name
+        assert got == sorted(_csv_expected(body)), name
 
 
 def test_header_columns_matched_by_name(spark):
@@ -154,8 +154,8 @@ def test_crash_texts_match_python_json(spark, data_root, scale):
     expected, rejected = _python_crash_entries([(r[0], r[1]) for r in texts.select("file_name", "body").collect()])
     got = parse_crash_export_text(texts).collect()
     assert _normalised([(r[0], r[1], r[2]) for r in got]) == _normalised(expected)
-    verdicts = {r[0]: r[2] for r in crash_file_verdicts(texts).collect() if r[2] is not None}
-    assert verdicts == rejected
+    statuses = {r[0]: r[2] for r in crash_file_status(texts).collect() if r[2] is not None}
+    assert statuses == rejected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -164,4 +164,4 @@ def test_people_texts_match_python_csv(spark, data_root, scale):
     parsed = parse_people_csv_text(texts)
     for name, body in texts.select("file_name", "body").collect():
         got = sorted(tuple(r)[1:] for r in parsed.where(parsed.source_file == name).collect())
-        assert got == sorted(_csv_reference(body)), name
+        assert got == sorted(_csv_expected(body)), name
