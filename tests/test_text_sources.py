@@ -165,3 +165,22 @@ def test_people_texts_match_python_csv(spark, data_root, scale):
     for name, body in texts.select("file_name", "body").collect():
         got = sorted(tuple(r)[1:] for r in parsed.where(parsed.source_file == name).collect())
         assert got == sorted(_csv_expected(body)), name
+
+
+def test_export_files_on_storage(spark, tmp_path):
+    from crashlake.sources.export_json import scan_crash_export_files
+    from crashlake.sources.people_csv import scan_people_csv_files
+
+    (tmp_path / "crashes").mkdir()
+    for name, body in CRASH_BODIES.items():
+        (tmp_path / "crashes" / name).write_text(body, encoding="utf-8")
+    entries = scan_crash_export_files(spark, str(tmp_path / "crashes"))
+    from_table = parse_crash_export_text(_texts(spark, CRASH_BODIES))
+    assert sorted(tuple(r) for r in entries.collect()) == sorted(tuple(r) for r in from_table.collect())
+
+    (tmp_path / "people").mkdir()
+    body = _people_body(["P1,DRIVER,abc,1,01/01/2024 10:00:00 AM", '"P2",PASSENGER,"a,b",2'], line_end="\r\n")
+    (tmp_path / "people" / "people_x.csv").write_bytes(body.encode("utf-8"))
+    records = scan_people_csv_files(spark, str(tmp_path / "people"))
+    assert sorted(tuple(r)[1:] for r in records.collect()) == sorted(_csv_expected(body))
+    assert {r["source_file"] for r in records.collect()} == {"people_x.csv"}
