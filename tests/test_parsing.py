@@ -38,7 +38,15 @@ def _python_hour(s):
     return t if -(2**31) <= t < 2**31 else -1
 
 
-def test_numbers_and_hours(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
+def ansi(spark, request):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_numbers_and_hours(spark, ansi):
     df = spark.createDataFrame([(s,) for s in NUMERIC_TEXTS], "s string")
     got = df.select(
         "s", numeric_or_null("s").alias("n"), truncated_int_or_sentinel("s").alias("h")
@@ -73,7 +81,7 @@ ISO_CASES = {
 }
 
 
-def test_iso_local_timestamps(spark):
+def test_iso_local_timestamps(spark, ansi):
     df = spark.createDataFrame([(k,) for k in ISO_CASES], "s string")
     for r in df.select("s", iso_local_timestamp("s").alias("t")).collect():
         assert r["t"] == ISO_CASES[r["s"]], r["s"]
@@ -104,7 +112,7 @@ US_CASES = {
 }
 
 
-def test_strict_us_timestamps(spark):
+def test_strict_us_timestamps(spark, ansi):
     df = spark.createDataFrame([(k,) for k in US_CASES], "s string")
     for r in df.select("s", strict_us_timestamp("s").alias("t")).collect():
         assert r["t"] == US_CASES[r["s"]], r["s"]
