@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.functions.parsing import iso_local_timestamp
+from crashlake.functions.parsing import iso_local_timestamp, strict_us_timestamp
 from crashlake.layout import (
     CLEAN_CRASH_SCHEMA,
     CLEAN_PEOPLE_SCHEMA,
@@ -257,3 +257,32 @@ def people_per_crash_histogram(clean_crash: DataFrame, clean_person: DataFrame,
         .repartition(1)
         .sortWithinPartitions("people_count")
     )
+
+
+# Export file names carry their delivery date: crashes_YYYYMMDD_<tag>.json, people_YYYYMMDD_<tag>.csv.
+FILE_DATE_PATTERN = r"_(\d{8})_"
+
+
+def _file_date(name_col: str = "source_file"):
+    digits = F.regexp_extract(F.col(name_col), FILE_DATE_PATTERN, 1)
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def export_arrival_lag(entries: DataFrame, person_rows: DataFrame) -> DataFrame:
+    """Rows per export kind and lag: days from the crash date to the date of the file that delivered it.
+
+    Rows without a parseable crash date or file date are left out. The
+    distribution shows how late rows arrive, which is why the streams keep
+    state for every key instead of dropping late rows at a watermark.
+    """
+    crash_lag = entries.select(
+        F.lit("crashes").alias("kind"),
+        F.datediff(_file_date(), F.to_date(iso_local_timestamp(F.get("cells", 10)))).alias("lag_days"),
+    )
+    people_lag = person_rows.select(
+        F.lit("people").alias("kind"),
+        F.datediff(_file_date(), F.to_date(strict_us_timestamp("crash_date"))).alias("lag_days"),
+    )
+    lags = crash_lag.unionByName(people_lag).where(F.col("lag_days").isNotNull())
+    counts = lags.groupBy("kind", "lag_days").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counts.repartition(1).sortWithinPartitions("kind", "lag_days")

@@ -188,6 +188,10 @@ def entry_shape_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.entry_shape_violations(_crash_export(spark, data_dir))
 
 
+def export_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_arrival_lag(_crash_export(spark, data_dir), _person_export(spark, data_dir))
+
+
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_staging(_crash_staging(spark, data_dir), _people_staging(spark, data_dir))
 

@@ -354,6 +354,22 @@ SELECT crash_record_id, crash_date, crash_hour, weather_condition, lighting_cond
        driver_action, physical_condition, cell_phone_use
 FROM fact"""
 
+EXPORT_ARRIVAL_LAG_SQL = "WITH " + PEOPLE_STAGING_SQL_CTE + f""",
+lags AS (
+  SELECT 'crashes' AS kind,
+         datediff('day',
+                  CASE WHEN regexp_full_match(cells[11], '{_ISO}')
+                       THEN CAST(try_cast(replace(cells[11], 'T', ' ') AS TIMESTAMP) AS DATE) END,
+                  try_strptime(regexp_extract(source_file, '_(\\d{{8}})_', 1), '%Y%m%d')::DATE) AS lag_days
+  FROM crash_export
+  UNION ALL
+  SELECT 'people', datediff('day', CAST(ts AS DATE),
+                            try_strptime(regexp_extract(source_file, '_(\\d{{8}})_', 1), '%Y%m%d')::DATE)
+  FROM dated_people
+)
+SELECT kind, CAST(lag_days AS INTEGER) AS lag_days, count(*)::BIGINT AS rows FROM lags
+WHERE lag_days IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
 ENTRY_SHAPE_VIOLATIONS_SQL = """
 SELECT source_file, entry_pos, CAST(len(cells) AS INTEGER) AS cells_count, cells[1] AS row_id
 FROM crash_export WHERE cells IS NULL OR len(cells) <> 56"""
@@ -394,6 +410,7 @@ ORACLE_SQL: dict[str, str] = {
     "profile_staging": PROFILE_STAGING_SQL,
     "export_file_audit": EXPORT_FILE_AUDIT_SQL,
     "entry_shape_violations": ENTRY_SHAPE_VIOLATIONS_SQL,
+    "export_arrival_lag": EXPORT_ARRIVAL_LAG_SQL,
     "people_date_violations": PEOPLE_DATE_VIOLATIONS_SQL,
     "ingest_crash_export": INGEST_CRASH_EXPORT_SQL,
     "resume_crash_ingest": RESUME_CRASH_INGEST_SQL,

@@ -41,6 +41,7 @@ JOBS = {
     "profile_staging": jobs.profile_staging,
     "export_file_audit": jobs.export_file_audit,
     "entry_shape_violations": jobs.entry_shape_violations,
+    "export_arrival_lag": jobs.export_arrival_lag,
     "crash_record_reissues": jobs.crash_record_reissues,
     "people_date_violations": jobs.people_date_violations,
     "ingest_crash_export": jobs.ingest_crash_export,
