@@ -120,6 +120,10 @@ def crash_etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 BUCKET_COLUMN = "key_bucket"
+# A refresh rewrites whole buckets, so the bucket count sets its granularity:
+# 64 suits tables up to a few terabytes; around 100 TB, some 4096 buckets keep
+# each rewritten bucket near 25 GB. Every writer and reader of one table must
+# use the same count.
 DEFAULT_BUCKETS = 64
 
 
@@ -220,11 +224,14 @@ def refresh_fact_buckets(
     return len(touched_buckets)
 
 
-def refresh_fact_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_fact_table_incremental(
+    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Build the fact table, ingest the crash export, then rewrite only the touched crash keys.
 
     The final stored rows equal a full rebuild from the updated staging;
-    rows of untouched keys are left in their files.
+    rows of untouched keys are left in their files. ``buckets`` is the
+    table's bucket count (see :data:`DEFAULT_BUCKETS`).
     """
     folder = new_run_folder(spark, "refresh_fact_table_incremental")
     base = tables.read_table(spark, data_dir, tables.CRASH_STAGING)
@@ -236,7 +243,7 @@ def refresh_fact_table_incremental(spark: SparkSession, data_dir: str) -> DataFr
 
     fact_path = os.path.join(folder, "traffic_incidents")
     initial = SplitFact(clean_crashes(base), clean_people(people_staging), JOIN_KEY)
-    write_bucketed_fact(fact_rows(initial), fact_path)
+    write_bucketed_fact(fact_rows(initial), fact_path, buckets=buckets)
 
     staging = StagingCollection(spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, base)
     new_docs, _ = load_crash_export(spark, tables.read_table(spark, data_dir, tables.CRASH_EXPORT), staging)
@@ -244,8 +251,9 @@ def refresh_fact_table_incremental(spark: SparkSession, data_dir: str) -> DataFr
         spark,
         fact_path,
         touched_crash_keys(new_docs),
-        with_key_bucket(clean_crashes(staging.read())),
-        with_key_bucket(clean_people(people_staging)),
+        with_key_bucket(clean_crashes(staging.read()), buckets),
+        with_key_bucket(clean_people(people_staging), buckets),
         os.path.join(folder, "scratch"),
+        buckets,
     )
     return from_storage_types(spark.read.parquet(fact_path).drop(BUCKET_COLUMN))

@@ -122,3 +122,10 @@ def test_people_load_reports_rows_read_and_written(spark, sf001):
     assert counts["rows_read"] == rows.count()
     assert counts["written"] == written.count() == ingest.stage_people_rows(rows).count()
     assert counts["rejected"] == ingest.people_file_audit(rows).where("NOT accepted").agg(F.sum("rows")).first()[0]
+
+
+def test_refresh_result_does_not_depend_on_bucket_count(spark, sf001):
+    from crashlake.plans import etl
+
+    few = spark_rows(etl.refresh_fact_table_incremental(spark, sf001, buckets=3))
+    assert_same_rows(few, spark_rows(etl.crash_etl_full_run(spark, sf001)), "refresh with three buckets")
