@@ -73,8 +73,11 @@ class StagingCollection:
         if batch_id <= 0:
             raise ValueError("batch ids start at 1")
         path = self._batch_path(batch_id)
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+            # Group each folder's rows into few files; adaptive execution still splits a hot folder.
+            writer = rows.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+        else:
+            writer = rows.write.mode("overwrite")
         writer.parquet(path)
         return batch_id, self.spark.read.schema(self.schema).parquet(path)
