@@ -58,3 +58,14 @@ def test_local_session_gets_a_folder_of_its_own(spark):
 def test_cluster_profile_sizes_partitions():
     assert int(CLUSTER_CONF["spark.sql.shuffle.partitions"]) >= 1000
     assert CLUSTER_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"].endswith("m")
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from crashlake.__main__ import JOBS, main
+
+    assert {"report_by_hour", "build_fact_table", "crash_etl_full_run"} <= set(JOBS)
+    out = str(tmp_path / "by_hour")
+    assert main(["report_by_hour", sf001, "--output", out]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(
+        tuple(r) for r in JOBS["report_by_hour"](spark, sf001).collect()
+    )
