@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -30,6 +31,7 @@ SPLIT_PATTERN = (
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
+SLICE_BYTES = 8 << 20  # text encoded at a time, which bounds a worker's memory
 _SPACED = re.compile(r"\s ")  # where cutting at spaces alone could cut a piece
 
 
@@ -155,6 +157,14 @@ def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about ``SLICE_BYTES``."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start).cast(pa.large_string())
+
+
 def encode_column(docs: DataFrame, text: str = "text", ids: str = "ids", offsets: str | None = None,
                   rank_file: str | None = None) -> DataFrame:
     """Add the token ids of a text column as ``array<int>``.
@@ -170,7 +180,8 @@ def encode_column(docs: DataFrame, text: str = "text", ids: str = "ids", offsets
     @F.arrow_udf("array<int>")
     def encode_ids(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return codec.encode(pc.fill_null(texts, "").cast(pa.large_string())).cast(pa.list_(pa.int32()))
+        parts = [codec.encode(part).cast(pa.list_(pa.int32())) for part in _slices(pc.fill_null(texts, ""))]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def encode_offsets(texts: pa.Array) -> pa.Array:
