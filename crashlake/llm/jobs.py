@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import byte_bpe, compression_quality, quality_rules, source_mixing, top_k_search, url_filter
+from crashlake.llm import (
+    byte_bpe, byte_dedup, compression_quality, license_scan, line_dedup, ngram_join, quality_rules, source_mixing,
+    top_k_search, url_filter,
+)
 from crashlake.session import workspace_root
 
 
@@ -76,3 +79,26 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: the longest rule that fits, else the character models."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: sets of four-word shingles that are 85 % alike."""
+    linked = ngram_join.link_near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=85)
+    return linked.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def delete_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the line runs of 30 words and more that an earlier place has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.delete_repeated_lines(docs).select("doc_id", "removed_lines", "text")
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the license notices found in it."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def remove_repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document smaller ids already have in 50-byte strings, with a digest of the rest."""
+    found = byte_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
