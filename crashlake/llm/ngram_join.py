@@ -116,8 +116,13 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         rows = counted(rows.join(docs, "doc", "left_semi"))
         if rows.count() >= 0.9 * before:
             break
+    # Of the matches that two documents must share, each may leave out just under half: its most frequent n-grams.
+    # Lines that many unrelated documents have then don't join them to a family.
+    spare = F.floor((_matches(F.col("size") * percent / 100, max(MATCH_SHARES)) - 1) / 2)
+    by_use = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("uses"), "token"))
+    rows = counted(rows.withColumn("by_use", by_use).where(F.col("by_use") > spare))
     families = connected_components(rows.select("doc", "pivot"))
-    found = docs.join(families, F.col("doc") == F.col("node"), "left")
+    found = docs.join(rows.select("doc").distinct(), "doc").join(families, F.col("doc") == F.col("node"), "left")
     return found.select("doc", "best.prefix", "best.matches", F.coalesce("component", "doc").alias("family"))
 
 
