@@ -119,7 +119,7 @@ def profile_oldest_newest(
     p_row = F.struct(
         F.col("person_id").alias("record_id"),
         "crash_record_id",
-        F.date_format("_d", "yyyy-MM-dd HH:mm:ss").alias("crash_date"),
+        F.col("_d").cast("string").alias("crash_date"),
     )
     p_tiebreak = [F.col("person_id").isNull(), F.col("person_id"), F.col("source_file"), F.col("line_no")]
 
@@ -271,7 +271,7 @@ def _file_date(name_col: str = "source_file"):
 def export_arrival_lag(entries: DataFrame, person_rows: DataFrame) -> DataFrame:
     """Rows per export kind and lag: days from the crash date to the date of the file that delivered it.
 
-    Rows without a parseable crash date or file date are left out. The
+    Rows without a parseable crash date or file date have a NULL lag. The
     distribution shows how late rows arrive, which is why the streams keep
     state for every key instead of dropping late rows at a watermark.
     """
@@ -283,6 +283,6 @@ def export_arrival_lag(entries: DataFrame, person_rows: DataFrame) -> DataFrame:
         F.lit("people").alias("kind"),
         F.datediff(_file_date(), F.to_date(strict_us_timestamp("crash_date"))).alias("lag_days"),
     )
-    lags = crash_lag.unionByName(people_lag).where(F.col("lag_days").isNotNull())
+    lags = crash_lag.unionByName(people_lag)
     counts = lags.groupBy("kind", "lag_days").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return counts.repartition(1).sortWithinPartitions("kind", "lag_days")

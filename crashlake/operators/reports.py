@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from crashlake.layout import MISSING_NUMBER, UNKNOWN_LABEL
 from crashlake.operators.relational import FactLike, crash_rows, fact_rows, grouped_counts
 
-# The most distinct physical conditions a pivot may spread into columns.
-PIVOT_VALUE_LIMIT = 10_000
 
 
 def sorted_small(df: DataFrame, *order) -> DataFrame:
@@ -164,32 +162,16 @@ def report_cause_frequency(causes: DataFrame) -> DataFrame:
 def report_action_condition_pivot(causes: DataFrame) -> DataFrame:
     """Driver action by physical condition matrix of summed cases, in long form, empty cells 0.
 
-    The matrix is a pivot over the distinct conditions, which are bounded and
-    checked; it is then unpivoted back to (action, condition, cases).
+    The result is the whole matrix: every action that occurs with every
+    condition that occurs, however many there are.
     """
     known = causes.where(F.col("driver_action").isNotNull() & F.col("physical_condition").isNotNull())
-    values = [
-        r[0]
-        for r in known.select("physical_condition").distinct().orderBy("physical_condition")
-        .limit(PIVOT_VALUE_LIMIT + 1).collect()
-    ]
-    if len(values) > PIVOT_VALUE_LIMIT:
-        raise ValueError(f"more than {PIVOT_VALUE_LIMIT} distinct physical conditions to pivot")
-    if not values:
-        return known.select(
-            "driver_action", "physical_condition", F.col("num_cases").cast("bigint")
-        ).limit(0)
-    wide = known.groupBy("driver_action").pivot("physical_condition", values).agg(F.sum("num_cases"))
-    names = [f"v{i}" for i in range(len(values))]
-    wide = wide.toDF("driver_action", *names)
-    cells = F.array(*[
-        F.struct(
-            F.lit(v).alias("physical_condition"),
-            F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("num_cases"),
-        )
-        for v, n in zip(values, names)
-    ])
-    return sorted_small(wide.select("driver_action", F.inline(cells)), "driver_action", "physical_condition")
+    cells = known.groupBy("driver_action", "physical_condition").agg(F.sum("num_cases").alias("_cases"))
+    actions, conditions = (known.select(c).distinct() for c in ("driver_action", "physical_condition"))
+    matrix = actions.crossJoin(conditions).join(cells, ["driver_action", "physical_condition"], "left").select(
+        "driver_action", "physical_condition", F.coalesce("_cases", F.lit(0)).cast("bigint").alias("num_cases")
+    )
+    return matrix.orderBy("driver_action", "physical_condition")
 
 
 def report_cell_phone(fact: FactLike) -> DataFrame:

@@ -45,6 +45,7 @@ def fact_rows(split: SplitFact) -> DataFrame:
 class BuildResult:
     load: LoadReport
     people_null_keys: int
+    crash_null_keys: int
 
 
 def build_and_store(
@@ -52,26 +53,23 @@ def build_and_store(
 ) -> BuildResult:
     """Validate both sides, then replace the stored fact table.
 
-    Both checks run as concurrent jobs. A crash-side violation (wrong type,
-    NULL crash key) stops the build before anything is written. NULL person
-    keys are only reported: those rows cannot join and the left join drops
-    them.
+    Both checks run as concurrent jobs. A column of the wrong type stops the
+    build before anything is written. NULL crash keys are only reported: such
+    a crash stays in the table without people, such a person is left out.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
         crash_job = pool.submit(validate_crash_contract(split.crashes).collect)
         people_job = pool.submit(validate_people_contract(split.people).collect)
         crash_rows, people_rows = crash_job.result(), people_job.result()
-    crash_v = [r for r in crash_rows if r["violations"] > 0]
-    if crash_v:
-        detail = ", ".join(f"{r['column']}/{r['rule']}={r['violations']}" for r in crash_v)
-        raise ContractViolation(f"clean crashes break their contract: {detail}")
-    people_v = {(r["column"], r["rule"]): r["violations"] for r in people_rows}
-    type_errors = {k: v for k, v in people_v.items() if k[1] == "type" and v}
-    if type_errors:
-        raise ContractViolation(f"clean people break their contract: {type_errors}")
-    null_keys = int(people_v.get((JOIN_KEY, "not_null"), 0))
-    if null_keys:
-        log.warning("%d clean person rows have no crash key; the left join drops them", null_keys)
+    null_keys = {}
+    for side, rows in (("crash", crash_rows), ("person", people_rows)):
+        found = {(r["column"], r["rule"]): r["violations"] for r in rows}
+        type_errors = {k: v for k, v in found.items() if k[1] == "type" and v}
+        if type_errors:
+            raise ContractViolation(f"clean {side} rows break their contract: {type_errors}")
+        null_keys[side] = int(found.get((JOIN_KEY, "not_null"), 0))
+        if null_keys[side]:
+            log.warning("%d clean %s rows have no crash key and join with nothing", null_keys[side], side)
     load = replace_fact_table(fact_rows(split), path, namespace, table)
     log.info("fact table %s replaced at %s: %d rows written", load.table, load.path, load.rows_written)
-    return BuildResult(load, null_keys)
+    return BuildResult(load, null_keys["person"], null_keys["crash"])

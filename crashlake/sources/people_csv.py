@@ -17,10 +17,11 @@ from crashlake.sources.export_json import read_text_files
 # One record, preceded by the line feed that ends the record before it (the
 # body is given a leading line feed). Possessive quantifiers keep matching
 # linear and the recursion depth small.
-RECORD_PATTERN = r'\n((?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))*+)'
+_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'  # a quote opens a field only at its start
+RECORD_PATTERN = rf"\n({_QUOTED}(?:[^,\r\n]++|\r(?!\n)|,{_QUOTED})*+)"
 
 # One field, preceded by its separating comma (the record is given a leading comma).
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = rf",({_QUOTED}[^,]*+)"
 
 
 def _records(body: Column) -> Column:

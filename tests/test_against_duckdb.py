@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from crashlake.operators.quality import ContractViolation
 from crashlake.plans import etl, jobs
 from crashlake.plans.oracles import ORACLE_SQL
 from tests.support import assert_same_rows, duckdb_rows, spark_rows
@@ -56,9 +55,6 @@ JOBS = {
     "export_fact_table_to_database": jobs.export_fact_table_to_database,
 }
 
-# The odd tables hold clean crashes without a crash key, which the crash contract refuses.
-BUILDS_REFUSING_NULL_CRASH_KEYS = {"build_fact_table", "crash_etl_full_run"}
-
 # Streams end equal to their batch counterparts; they are run with landing folders elsewhere.
 STREAMS = {"stream_fact_table", "stream_crash_ingest", "stream_people_ingest", "stream_hourly_counts"}
 
@@ -71,10 +67,6 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
-    if scale == "odd" and name in BUILDS_REFUSING_NULL_CRASH_KEYS:
-        with pytest.raises(ContractViolation):
-            JOBS[name](spark, data_dir).collect()
-        return
     actual = spark_rows(JOBS[name](spark, data_dir))
     expected = duckdb_rows(data_dir, ORACLE_SQL[name])
     assert_same_rows(actual, expected, name)

@@ -11,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake.layout import FACT_SCHEMA
-from crashlake.operators.quality import ContractViolation
 from crashlake.operators.relational import SplitFact
 from crashlake.plans import jobs
 from crashlake.plans.fact_table import build_and_store, fact_rows
-from crashlake.sinks.fact_store import EmptyLoad, export_fact_table_jdbc, replace_fact_table
+from crashlake.sinks.fact_store import EmptyLoad, export_fact_table_jdbc, replace_fact_table, to_storage_types
 from tests.support import assert_same_rows, spark_rows
 
 # Made-up fact rows for the test.
@@ -53,15 +52,21 @@ def test_replacing_with_nothing_fails(spark):
         replace_fact_table(_fact(spark).limit(0), path)
 
 
-def test_build_refuses_null_crash_keys(spark):
+def test_build_keeps_crashes_without_a_key(spark):
     crashes = _fact(spark).select(*[f.name for f in FACT_SCHEMA.fields][:9]).withColumn(
         "crash_record_id", F.when(F.col("crash_record_id") == "K2", F.lit(None)).otherwise(F.col("crash_record_id"))
     )
     people = spark.createDataFrame([], "crash_record_id string, age double, sex string, "
                                    "injury_classification string, safety_equipment string, airbag_deployed string, "
                                    "driver_action string, physical_condition string, cell_phone_use string")
-    with pytest.raises(ContractViolation):
-        build_and_store(SplitFact(crashes, people, "crash_record_id"), tempfile.mkdtemp(prefix="fact-") + "/t")
+    built = build_and_store(SplitFact(crashes, people, "crash_record_id"), tempfile.mkdtemp(prefix="fact-") + "/t")
+    assert (built.crash_null_keys, built.load.rows_written) == (1, 3)
+
+
+@pytest.mark.parametrize("value", [1e9, -5e9, float("inf")])
+def test_numbers_too_large_to_store_are_an_error(spark, value):
+    with pytest.raises(Exception, match="latitude doesn't fit"):
+        to_storage_types(_fact(spark).withColumn("latitude", F.lit(value))).collect()
 
 
 def test_jdbc_round_trip_keeps_types(spark):
