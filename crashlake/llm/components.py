@@ -11,25 +11,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component`` for every node that isn't the smallest
     of its component. Each round links neighbours of a node to its smallest
-    neighbour; all nodes point at their component's smallest after a number of
-    rounds that grows with the logarithm of the size. Each round is stored in
-    the checkpoint folder, which also lets Spark split hot nodes in its joins.
+    neighbour; the number of rounds grows with the logarithm of the size. It
+    ends when each node has either one neighbour, a smaller one, or only larger
+    ones. Results used twice are stored in the checkpoint folder, which also
+    lets Spark split hot nodes in its joins.
     """
-    links = _ordered(links)
-    state = None
+    links = _ordered(links).distinct().checkpoint()
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        links = _ordered(both.where("a < b").join(least.checkpoint(), "a").select("b", "least"))
-        least = links.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
-        links = _ordered(links.join(least, "a").select("b", "least").union(least))
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("uses")).checkpoint()
+        if least.where("least < a AND uses > 1").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+        near = least.select("a", F.least("a", "least").alias("least"))
+        links = _ordered(both.where("a < b").join(near, "a").select("b", "least")).checkpoint()
+        least = links.groupBy("a").agg(F.min("b").alias("least")).checkpoint()
+        links = _ordered(links.join(least, "a").select("b", "least").union(least)).distinct().checkpoint()
 
 
 def _ordered(links: DataFrame) -> DataFrame:
-    """Distinct pairs, the larger node first; stored."""
+    """Pairs of different nodes, the larger node first."""
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    return links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct().checkpoint()
+    return links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b")
