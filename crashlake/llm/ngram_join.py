@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.components import connected_components
 from crashlake.llm.shingles import shingle_sets
+from crashlake.llm.steps import stored
 
-BLOCK_DOCS = 512  # documents of a family that meet as many others in one task
+BLOCK_DOCS = 1536  # documents of a family that meet as many others in one task
+BLOCK_TOKENS = 1 << 21  # n-grams of these documents; either bound makes more blocks, never fewer comparisons
 MATCH_SHARES = (0.0, 0.02, 0.05)  # how far prefixes are lengthened, as shares of the set
 
 
@@ -80,9 +82,9 @@ def _verify(percent: int):
         ids = rows["doc"].to_numpy()
         if not some.any():
             return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        both = _shared(tokens, owners, len(sets)).astype(np.int64)
-        union = size[:, None] + size[None, :] - both
-        least = _least_reachable(able & (100 * both >= percent * union), ids)
+        # both / (a + b - both) >= percent / 100, solved for the overlap
+        needed = -(-percent * (size[:, None] + size[None, :]) // (100 + percent))
+        least = _least_reachable(able & (_shared(tokens, owners, len(sets)) >= needed), ids)
         return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
     return verify
@@ -96,7 +98,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     def counted(rows: DataFrame) -> DataFrame:
         pivot, uses = F.min("doc").over(alike).alias("pivot"), F.count("*").over(alike).alias("uses")
-        return rows.select("doc", "size", "place", "token", pivot, uses).where("uses > 1").checkpoint()
+        return stored(rows.select("doc", "size", "place", "token", pivot, uses).where("uses > 1"))
 
     rows = counted(rows)
     base = F.col("size") - _needed(F.col("size"), percent)
@@ -110,9 +112,10 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
                 cost.alias("cost"), F.first(base + matches).alias("prefix"), F.first(matches).alias("matches"),
                 (F.count_if(within) >= F.first(matches)).alias("enough"),
             ))
-        docs = rows.groupBy("doc").agg(F.array(*options).alias("options"))
-        docs = docs.where(F.forall("options", lambda x: x["enough"])).select("doc", F.array_min("options").alias("best"))
-        docs, before = docs.checkpoint(), rows.count()
+        docs = rows.groupBy("doc").agg(F.max("size").alias("size"), F.array(*options).alias("options"))
+        docs = docs.where(F.forall("options", lambda x: x["enough"]))
+        docs = docs.select("doc", "size", F.array_min("options").alias("best"))
+        docs, before = stored(docs), rows.count()
         rows = counted(rows.join(docs, "doc", "left_semi"))
         if rows.count() >= 0.9 * before:
             break
@@ -123,7 +126,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     rows = counted(rows.withColumn("by_use", by_use).where(F.col("by_use") > spare))
     families = connected_components(rows.select("doc", "pivot"))
     found = docs.join(rows.select("doc").distinct(), "doc").join(families, F.col("doc") == F.col("node"), "left")
-    return found.select("doc", "best.prefix", "best.matches", F.coalesce("component", "doc").alias("family"))
+    return found.select("doc", "size", "best.prefix", "best.matches", F.coalesce("component", "doc").alias("family"))
 
 
 def link_near_duplicates(
@@ -157,16 +160,18 @@ def link_near_duplicates(
         return pa.array(list(shingle_sets(texts, words)), pa.list_(pa.int64()))
 
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    measured = texts.select("doc", measure("text").alias("m")).select("doc", "m.*").checkpoint()
+    measured = stored(texts.select("doc", measure("text").alias("m")).select("doc", "m.*"))
     # Equal sets count once: their smallest document stands for all.
     sets = measured.where("size > 0 AND doc IS NOT NULL").groupBy("size", "signature").agg(
         F.min("doc").alias("doc"), F.first("prefix").alias("prefix")
-    ).checkpoint()
+    )
     able = _candidates(sets, percent)
-    blocks = able.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks")).checkpoint()
+    able = stored(able)
+    parts = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_TOKENS)
+    blocks = able.groupBy("family").agg(F.ceil(parts).alias("blocks"))
     dealt = able.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = texts.join(dealt, "doc").withColumn("shingles", whole_sets("text")).drop("text")
+    rows = texts.join(dealt.drop("size"), "doc").withColumn("shingles", whole_sets("text")).drop("text")
     tiles = rows.withColumn("other", others).groupBy("family", F.least("block", "other"), F.greatest("block", "other"))
     links = tiles.applyInPandas(_verify(percent), "a long, b long")
     copies = measured.where("size > 0").select("size", "signature", F.col("doc").alias("copy"))
