@@ -7,16 +7,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crashlake.layout import FACT_COLUMNS, JOIN_KEY, STAGED_PEOPLE_SCHEMA
+from crashlake.layout import JOIN_KEY, STAGED_PEOPLE_SCHEMA
 from crashlake.operators import ingest, quality, reports
-from crashlake.operators.cleaning import clean_crashes, clean_people, crash_since
-from crashlake.operators.relational import BROADCAST_KEY_LIMIT, SplitFact
-from crashlake.plans.fact_table import build_and_store, fact_rows
+from crashlake.operators.cleaning import clean_crashes, clean_people
+from crashlake.operators.relational import SplitFact
+from crashlake.plans.fact_table import build_and_store, check_contracts
+from crashlake.plans.growing_fact import GrowingFactTable
 from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export, load_people_rows
 from crashlake.session import new_run_folder
-from crashlake.sinks.fact_store import from_storage_types, to_storage_types
+from crashlake.sinks.fact_store import from_storage_types
 from crashlake.sinks.staging import StagingCollection
 from crashlake.sources import tables
 
@@ -119,141 +119,21 @@ def crash_etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental refresh
 
-BUCKET_COLUMN = "key_bucket"
-# A refresh rewrites whole buckets, so the bucket count sets its granularity:
-# 64 suits tables up to a few terabytes; around 100 TB, some 4096 buckets keep
-# each rewritten bucket near 25 GB. Every writer and reader of one table must
-# use the same count.
-DEFAULT_BUCKETS = 64
+def refresh_fact_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table, ingest the crash export, then add only the rows that the new documents bring.
 
-
-def key_bucket(key: str = JOIN_KEY, buckets: int = DEFAULT_BUCKETS):
-    """The storage bucket of a crash key; NULL keys share bucket -1."""
-    return F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-
-
-def rebalanced_by_bucket(df: DataFrame) -> DataFrame:
-    """Group rows by bucket for writing, letting adaptive execution split a bucket too big for one task.
-
-    The hot crash key makes one bucket far larger than the rest; a plain
-    repartition would write it from a single task.
-    """
-    return df.hint("rebalance", BUCKET_COLUMN)
-
-
-def write_bucketed_fact(
-    fact: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, mode: str = "overwrite"
-) -> None:
-    """Store fact rows partitioned by crash-key bucket, so a refresh rewrites only touched buckets.
-
-    With ``mode='ignore'`` an existing table is left as it is.
-    """
-    stored = to_storage_types(fact).withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
-    rebalanced_by_bucket(stored).write.mode(mode).partitionBy(BUCKET_COLUMN).parquet(path)
-
-
-def _checked_small(keys: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """``keys`` as a broadcast frame when at most ``limit`` rows, else unchanged (joins then shuffle)."""
-    rows = keys.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema))
-    return keys
-
-
-def touched_crash_keys(new_docs: DataFrame) -> DataFrame:
-    """Crash keys whose fact rows change when ``new_docs`` are staged: keys of docs passing the cutoff."""
-    return crash_since(new_docs).select(JOIN_KEY)
-
-
-def with_key_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``df`` with its crash-key bucket, the layout column of bucketed tables."""
-    return df.withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
-
-
-def refresh_fact_buckets(
-    spark: SparkSession,
-    fact_path: str,
-    touched: DataFrame,
-    clean_crash_rows: DataFrame,
-    clean_people_rows: DataFrame,
-    scratch: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> int:
-    """Rewrite the fact rows of the crash keys in ``touched``; returns the buckets rewritten.
-
-    ``clean_crash_rows`` and ``clean_people_rows`` are all clean rows so far,
-    with their ``key_bucket``; when they are stored laid out by bucket, only
-    the touched buckets are read. The rows of touched keys are recomputed;
-    the other rows of the touched buckets are carried over unchanged. A NULL
-    in ``touched`` stands for crashes without a key, whose rows are
-    recomputed too. The new bucket contents are first written to ``scratch``
-    (so the table is never overwritten while being read) and then replace
-    only those buckets, leaving every other file of the table as it was.
-    """
-    keys = touched.where(F.col(JOIN_KEY).isNotNull()).select(JOIN_KEY).distinct()
-    bucket_rows = touched.select(key_bucket(buckets=buckets).alias(BUCKET_COLUMN)).distinct().collect()
-    touched_buckets = sorted(r[0] for r in bucket_rows)
-    if not touched_buckets:
-        return 0
-    has_null = touched_buckets[0] == -1
-    keys = _checked_small(keys)
-
-    old = spark.read.parquet(fact_path).where(F.col(BUCKET_COLUMN).isin(touched_buckets))
-    kept = old.join(keys, JOIN_KEY, "left_anti")
-    if has_null:
-        kept = kept.where(F.col(JOIN_KEY).isNotNull())
-
-    in_touched = F.col(BUCKET_COLUMN).isin(touched_buckets)
-    crashes = clean_crash_rows.where(in_touched).drop(BUCKET_COLUMN)
-    people = clean_people_rows.where(in_touched).drop(BUCKET_COLUMN)
-    fresh_crashes = crashes.join(keys, JOIN_KEY, "left_semi")
-    if has_null:
-        fresh_crashes = fresh_crashes.unionByName(crashes.where(F.col(JOIN_KEY).isNull()))
-    fresh = fact_rows(SplitFact(fresh_crashes, people.join(keys, JOIN_KEY, "left_semi"), JOIN_KEY))
-    fresh_stored = to_storage_types(fresh).withColumn(BUCKET_COLUMN, key_bucket(buckets=buckets))
-
-    content = kept.select(*FACT_COLUMNS, BUCKET_COLUMN).unionByName(fresh_stored)
-    content.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(scratch)
-    (
-        rebalanced_by_bucket(spark.read.parquet(scratch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(fact_path)
-    )
-    return len(touched_buckets)
-
-
-def refresh_fact_table_incremental(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Build the fact table, ingest the crash export, then rewrite only the touched crash keys.
-
-    The final stored rows equal a full rebuild from the updated staging;
-    rows of untouched keys are left in their files. ``buckets`` is the
-    table's bucket count (see :data:`DEFAULT_BUCKETS`).
+    The rows equal a full rebuild from the updated staging; files written
+    before the refresh stay as they are.
     """
     folder = new_run_folder(spark, "refresh_fact_table_incremental")
     base = tables.read_table(spark, data_dir, tables.CRASH_STAGING)
-    people_path = os.path.join(folder, "people_staging")
-    ingest.stage_people_rows(tables.read_table(spark, data_dir, tables.PERSON_EXPORT)).write.mode(
-        "overwrite"
-    ).parquet(people_path)
-    people_staging = spark.read.schema(STAGED_PEOPLE_SCHEMA).parquet(people_path)
-
-    fact_path = os.path.join(folder, "traffic_incidents")
-    initial = SplitFact(clean_crashes(base), clean_people(people_staging), JOIN_KEY)
-    write_bucketed_fact(fact_rows(initial), fact_path, buckets=buckets)
-
-    staging = StagingCollection(spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, base)
-    new_docs, _ = load_crash_export(spark, tables.read_table(spark, data_dir, tables.CRASH_EXPORT), staging)
-    refresh_fact_buckets(
-        spark,
-        fact_path,
-        touched_crash_keys(new_docs),
-        with_key_bucket(clean_crashes(staging.read()), buckets),
-        with_key_bucket(clean_people(people_staging), buckets),
-        os.path.join(folder, "scratch"),
-        buckets,
-    )
-    return from_storage_types(spark.read.parquet(fact_path).drop(BUCKET_COLUMN))
+    crashes = StagingCollection(spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, base)
+    people = StagingCollection(spark, os.path.join(folder, "people_staging"), STAGED_PEOPLE_SCHEMA)
+    first, staged = people.write_batch(ingest.stage_people_rows(tables.read_table(spark, data_dir, tables.PERSON_EXPORT)))
+    check_contracts(SplitFact(clean_crashes(base), clean_people(staged), JOIN_KEY))
+    fact = GrowingFactTable(spark, os.path.join(folder, "traffic_incidents"), crashes, people)
+    fact.add_batch(first)
+
+    _, load = load_crash_export(spark, tables.read_table(spark, data_dir, tables.CRASH_EXPORT), crashes)
+    fact.add_batch(load["batch"])
+    return fact.read()

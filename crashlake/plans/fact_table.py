@@ -48,14 +48,10 @@ class BuildResult:
     crash_null_keys: int
 
 
-def build_and_store(
-    split: SplitFact, path: str, namespace: str | None = "incidents", table: str = "traffic_incidents"
-) -> BuildResult:
-    """Validate both sides, then replace the stored fact table.
+def check_contracts(split: SplitFact) -> dict[str, int]:
+    """NULL crash keys of the ``crash`` and the ``person`` side; a column of the wrong type is an error.
 
-    Both checks run as concurrent jobs. A column of the wrong type stops the
-    build before anything is written. NULL crash keys are only reported: such
-    a crash stays in the table without people, such a person is left out.
+    Both checks run as concurrent jobs.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
         crash_job = pool.submit(validate_crash_contract(split.crashes).collect)
@@ -70,6 +66,19 @@ def build_and_store(
         null_keys[side] = int(found.get((JOIN_KEY, "not_null"), 0))
         if null_keys[side]:
             log.warning("%d clean %s rows have no crash key and join with nothing", null_keys[side], side)
+    return null_keys
+
+
+def build_and_store(
+    split: SplitFact, path: str, namespace: str | None = "incidents", table: str = "traffic_incidents"
+) -> BuildResult:
+    """Validate both sides, then replace the stored fact table.
+
+    A column of the wrong type stops the build before anything is written.
+    NULL crash keys are only reported: such a crash stays in the table without
+    people, such a person is left out.
+    """
+    null_keys = check_contracts(split)
     load = replace_fact_table(fact_rows(split), path, namespace, table)
     log.info("fact table %s replaced at %s: %d rows written", load.table, load.path, load.rows_written)
     return BuildResult(load, null_keys["person"], null_keys["crash"])

@@ -3,14 +3,15 @@
 Each load writes its rows to its own folder ``<root>/load_batch=<id>``, so a
 collection is read as one partitioned Parquet table. Rewriting a batch
 replaces only that batch's folder, which makes a retried load (or a replayed
-streaming micro-batch) idempotent. Readers can prune to the batches before
-a given id, which is how a replayed batch ignores its own earlier output.
+streaming micro-batch) idempotent. Readers can leave out a batch, which is how
+a replayed batch ignores its own earlier output.
 """
 
 from __future__ import annotations
 
 import os
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,45 +21,32 @@ BATCH_COLUMN = "load_batch"
 
 
 class StagingCollection:
-    """A staging collection rooted at ``root``, optionally on top of a read-only ``base`` frame.
+    """A staging collection rooted at ``root``, optionally on top of a read-only ``base`` frame."""
 
-    With ``partition_by``, each batch is also laid out by that column, so
-    readers that filter on it read only the matching folders.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: T.StructType,
-        base: DataFrame | None = None,
-        partition_by: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: DataFrame | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.base = base
-        self.partition_by = partition_by
         self._batched_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
         # An empty batch 0 marks the collection as existing, so reads never miss the folder.
-        marker = spark.createDataFrame([], schema).write.mode("ignore")
-        if partition_by:
-            marker = marker.partitionBy(partition_by)
-        marker.parquet(self._batch_path(0))
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(self._batch_path(0))
 
     def _batch_path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"{BATCH_COLUMN}={int(batch_id)}")
 
-    def batches(self, before: int | None = None) -> DataFrame:
-        """Rows of appended batches (with their ``load_batch`` id), optionally only ids below ``before``."""
+    def batches(self, only: Sequence[int] | None = None, without: int | None = None) -> DataFrame:
+        """Rows of appended batches (with their ``load_batch`` id): all, ``only`` some, or all ``without`` one."""
         df = self.spark.read.schema(self._batched_schema).parquet(self.root)
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
+        if only is not None:
+            df = df.where(F.col(BATCH_COLUMN).isin(list(only)))
+        if without is not None:
+            df = df.where(F.col(BATCH_COLUMN) != without)
         return df
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole collection: base rows, then appended batches (below ``before`` if given)."""
-        appended = self.batches(before).select(*self.schema.fieldNames())
+    def read(self, only: Sequence[int] | None = None, without: int | None = None) -> DataFrame:
+        """Base rows, then appended batches, chosen as in :meth:`batches`."""
+        appended = self.batches(only, without).select(*self.schema.fieldNames())
         if self.base is None:
             return appended
         return self.base.select(*self.schema.fieldNames()).unionByName(appended)
@@ -73,11 +61,5 @@ class StagingCollection:
         if batch_id <= 0:
             raise ValueError("batch ids start at 1")
         path = self._batch_path(batch_id)
-        rows = df.select(*self.schema.fieldNames())
-        if self.partition_by:
-            # Group each folder's rows into few files; adaptive execution still splits a hot folder.
-            writer = rows.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
-        else:
-            writer = rows.write.mode("overwrite")
-        writer.parquet(path)
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         return batch_id, self.spark.read.schema(self.schema).parquet(path)

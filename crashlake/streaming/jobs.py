@@ -3,7 +3,7 @@
 Every job is a file-source stream processed with ``foreachBatch``. A file is
 always read whole by one micro-batch, so per-file rules (reject the whole
 file) hold. Each micro-batch writes its output to a folder named by its
-batch id and reads earlier state only from lower ids; a batch replayed
+batch id and reads state only from other batches; a batch replayed
 after a failure therefore rewrites exactly its own output, and a restart
 from the checkpoint neither loses nor repeats rows.
 """
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.layout import (
-    CLEAN_CRASH_SCHEMA,
-    CLEAN_PEOPLE_SCHEMA,
     JOIN_KEY,
     MISSING_NUMBER,
     PEOPLE_FIELDS,
@@ -26,17 +24,9 @@ from crashlake.layout import (
 )
 from crashlake.operators import ingest
 from crashlake.operators.cleaning import clean_crashes, clean_people
-from crashlake.operators.relational import BROADCAST_KEY_LIMIT, SplitFact
-from crashlake.plans.etl import (
-    BUCKET_COLUMN,
-    refresh_fact_buckets,
-    touched_crash_keys,
-    with_key_bucket,
-    write_bucketed_fact,
-)
-from crashlake.plans.fact_table import fact_rows
+from crashlake.operators.relational import BROADCAST_KEY_LIMIT
+from crashlake.plans.growing_fact import GrowingFactTable
 from crashlake.plans.jobs import STAGED_CRASH_SCHEMA
-from crashlake.sinks.fact_store import from_storage_types
 from crashlake.sinks.staging import StagingCollection
 
 CRASH_EXPORT_SCHEMA = T.StructType([
@@ -87,7 +77,7 @@ def stream_crash_ingest(
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch_id = epoch + 1
-        staged = staging.read(before=batch_id).select("doc_id")
+        staged = staging.read(without=batch_id).select("doc_id")
         staging.write_batch(ingest.new_crash_documents(batch, staged), batch_id)
 
     stream = _file_stream(spark, source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger)
@@ -158,7 +148,7 @@ def stream_hourly_counts(
         batch_id = epoch + 1
         people = clean_people(ingest.stage_people_rows(batch)).where(F.col(JOIN_KEY).isNotNull())
         arrived = people.groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("_p"))
-        earlier = seen.read(before=batch_id).withColumn("_seen", F.lit(True))
+        earlier = seen.read(without=batch_id).withColumn("_seen", F.lit(True))
         arrived = arrived.join(earlier, JOIN_KEY, "left")
         arrived = _checked_broadcast(arrived)
         change = F.col("_p") - F.when(F.col("_seen").isNull(), F.lit(1)).otherwise(F.lit(0))
@@ -195,31 +185,16 @@ def stream_fact_table(
     """Keep the stored fact table current while crash and people files arrive.
 
     Both file streams feed one query, so one checkpoint records the progress
-    of both. Each batch stages its crash entries and people rows, appends
-    their clean rows to clean tables laid out by crash-key bucket, then
-    rewrites the fact rows of every crash key it touched (see
-    :func:`~crashlake.plans.etl.refresh_fact_buckets`), reading only the
-    touched buckets. A crash's row without people is replaced once people
-    match, however late they come.
+    of both. Each batch stages its crash entries and people rows, then appends
+    the matches they complete (see :class:`~crashlake.plans.growing_fact.GrowingFactTable`).
+    A crash's row without people is replaced once people match, however late
+    they come.
     """
     crash_staging = StagingCollection(
         spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, crash_staging_base
     )
     people_staging = StagingCollection(spark, os.path.join(folder, "people_staging"), STAGED_PEOPLE_SCHEMA)
-    crash_schema = T.StructType(list(CLEAN_CRASH_SCHEMA.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    people_schema = T.StructType(list(CLEAN_PEOPLE_SCHEMA.fields) + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    base_clean_path = os.path.join(folder, "clean_crash_base")
-    base_clean = with_key_bucket(clean_crashes(crash_staging_base))
-    base_clean.write.mode("ignore").partitionBy(BUCKET_COLUMN).parquet(base_clean_path)
-    clean_crash_batches = StagingCollection(
-        spark, os.path.join(folder, "clean_crashes"), crash_schema, partition_by=BUCKET_COLUMN
-    )
-    clean_people_batches = StagingCollection(
-        spark, os.path.join(folder, "clean_people"), people_schema, partition_by=BUCKET_COLUMN
-    )
-    fact_path = os.path.join(folder, "traffic_incidents")
-    start = fact_rows(SplitFact(clean_crashes(crash_staging_base), clean_people(people_staging.read()), JOIN_KEY))
-    write_bucketed_fact(start, fact_path, mode="ignore")
+    fact = GrowingFactTable(spark, os.path.join(folder, "traffic_incidents"), crash_staging, people_staging)
 
     crash_stream = _file_stream(spark, crash_source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger)
     people_stream = _file_stream(spark, people_source_path, PERSON_EXPORT_SCHEMA, max_files_per_trigger)
@@ -231,24 +206,10 @@ def stream_fact_table(
         batch_id = epoch + 1
         entries = batch.where(F.col("_kind") == "crash").select(*CRASH_EXPORT_SCHEMA.fieldNames())
         rows = batch.where(F.col("_kind") == "people").select(*PERSON_EXPORT_SCHEMA.fieldNames())
-        staged = crash_staging.read(before=batch_id).select("doc_id")
-        _, new_docs = crash_staging.write_batch(ingest.new_crash_documents(entries, staged), batch_id)
-        _, new_people = people_staging.write_batch(ingest.stage_people_rows(rows), batch_id)
-        clean_crash_batches.write_batch(with_key_bucket(clean_crashes(new_docs)), batch_id)
-        _, people_clean = clean_people_batches.write_batch(with_key_bucket(clean_people(new_people)), batch_id)
-        people_keys = people_clean.select(JOIN_KEY).where(F.col(JOIN_KEY).isNotNull())
-        touched = touched_crash_keys(new_docs).unionByName(people_keys)
-        all_crashes = spark.read.schema(crash_schema).parquet(base_clean_path).unionByName(
-            clean_crash_batches.read(before=batch_id + 1)
-        )
-        refresh_fact_buckets(
-            spark,
-            fact_path,
-            touched,
-            all_crashes,
-            clean_people_batches.read(before=batch_id + 1),
-            os.path.join(folder, "scratch", str(batch_id)),
-        )
+        staged = crash_staging.read(without=batch_id).select("doc_id")
+        crash_staging.write_batch(ingest.new_crash_documents(entries, staged), batch_id)
+        people_staging.write_batch(ingest.stage_people_rows(rows), batch_id)
+        fact.add_batch(batch_id)
 
     _run(merged, process, os.path.join(folder, "checkpoint"), f"fact_table_{abs(hash(folder))}")
-    return from_storage_types(spark.read.parquet(fact_path).drop(BUCKET_COLUMN))
+    return fact.read()

@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from crashlake.layout import PEOPLE_FIELDS, STAGED_PEOPLE_SCHEMA
 from crashlake.operators import ingest, reports
 from crashlake.operators.relational import SplitFact
 from crashlake.operators.cleaning import clean_crashes, clean_people
-from crashlake.plans.jobs import STAGED_CRASH_SCHEMA
+from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export
 from crashlake.sinks.staging import StagingCollection
 from crashlake.streaming import jobs as streaming
 from tests.support import assert_same_rows, spark_rows
@@ -134,3 +137,61 @@ def test_fact_stream_replaces_rows_when_people_arrive(spark):
     people = ingest.stage_people_rows(spark.createDataFrame(FILE1_PEOPLE + FILE2_PEOPLE, PEOPLE_SCHEMA))
     expected = SplitFact(clean_crashes(crashes), clean_people(people), "crash_record_id").rows()
     assert_same_rows(spark_rows(final), spark_rows(expected), "fact stream")
+
+
+def _fact_files(state):
+    return {
+        os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+        for folder, _, names in os.walk(os.path.join(state, "traffic_incidents")) for name in names
+    }
+
+
+def test_fact_stream_stopped_midway_loses_and_repeats_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-stop-")
+    crash_landing, people_landing = os.path.join(root, "crashes"), os.path.join(root, "people")
+    state = os.path.join(root, "state")
+    base, _ = _staging(spark, root)
+
+    def run():
+        return streaming.stream_fact_table(
+            spark, os.path.join(crash_landing, "*"), os.path.join(people_landing, "*"), base, state
+        )
+
+    _land(spark, FILE1_CRASHES, ENTRY_SCHEMA, os.path.join(crash_landing, "a"))
+    _land(spark, FILE1_PEOPLE, PEOPLE_SCHEMA, os.path.join(people_landing, "a"))
+    write = StagingCollection.write_batch
+
+    def stop_before_recording(self, df, batch_id=None):
+        if self.root.endswith("/added"):
+            raise RuntimeError("stopped for the test")
+        return write(self, df, batch_id)
+
+    for people, crashes in ((None, None), (FILE2_PEOPLE, FILE2_CRASHES)):
+        before = {}
+        if people:
+            before = _fact_files(state)
+            _land(spark, crashes, ENTRY_SCHEMA, os.path.join(crash_landing, "b"))
+            _land(spark, people, PEOPLE_SCHEMA, os.path.join(people_landing, "b"))
+        monkeypatch.setattr(StagingCollection, "write_batch", stop_before_recording)
+        with pytest.raises(StreamingQueryException):
+            run()
+        monkeypatch.setattr(StagingCollection, "write_batch", write)
+        final = run()
+        after = _fact_files(state)
+        assert before.items() <= after.items(), "earlier files stay as they are"
+
+    entries = spark.createDataFrame(FILE1_CRASHES + FILE2_CRASHES, ENTRY_SCHEMA)
+    crashes = base.unionByName(ingest.new_crash_documents(entries, base.select("doc_id")))
+    people = ingest.stage_people_rows(spark.createDataFrame(FILE1_PEOPLE + FILE2_PEOPLE, PEOPLE_SCHEMA))
+    expected = SplitFact(clean_crashes(crashes), clean_people(people), "crash_record_id").rows()
+    assert_same_rows(spark_rows(final), spark_rows(expected), "fact stream")
+
+
+def test_stream_after_a_batch_load_stages_nothing_again(spark):
+    root = tempfile.mkdtemp(prefix="stream-after-load-")
+    _, staging = _staging(spark, root)
+    load_crash_export(spark, spark.createDataFrame(FILE1_CRASHES, ENTRY_SCHEMA), staging)
+    landing = os.path.join(root, "landing")
+    _land(spark, FILE1_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "a"))
+    final = streaming.stream_crash_ingest(spark, os.path.join(landing, "*"), staging, os.path.join(root, "checkpoint"))
+    assert sorted(r["doc_id"] for r in final.collect()) == ["r1", "r2", "s1"]
