@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -78,9 +79,12 @@ class ByteBpe:
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         """The ids of each piece; equal pieces are encoded once."""
         coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-        found = [self.model.tokenize(self._write(p.encode())) for p in coded.dictionary.to_pylist()]
-        ids = np.fromiter([t.id for tokens in found for t in tokens], np.int32)
-        return _lists(ids, np.fromiter(map(len, found), np.int64)).take(coded.indices)
+        ids, lengths = array("i"), []  # numbers only: the tokenizer's objects would take hundreds of megabytes
+        for piece in coded.dictionary.to_pylist():
+            found = [token.id for token in self.model.tokenize(self._write(piece.encode()))]
+            ids.extend(found)
+            lengths.append(len(found))
+        return _lists(np.array(ids, np.int32), np.array(lengths, np.int64)).take(coded.indices)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word, a word being what :meth:`words` gives."""
