@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with whether they decode to its text."""
-    coded = byte_bpe.decode_column(byte_bpe.encode_column(docs), decoded="_decoded")
-    exact = F.col("_decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("decodes_exactly"))
+    coded = byte_bpe.encode_checked(docs, exact="decodes_exactly")
+    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "decodes_exactly")
 
 
 STAGES = [

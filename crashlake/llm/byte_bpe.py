@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
-SLICE_BYTES = 8 << 20  # text encoded at a time, which bounds a worker's memory
+SLICE_BYTES = 2 << 20  # text encoded at a time, which bounds a worker's memory
 _SPACED = re.compile(r"\s ")  # where cutting at spaces alone could cut a piece
 
 
@@ -197,6 +197,31 @@ def encode_column(docs: DataFrame, text: str = "text", ids: str = "ids", offsets
     return docs.withColumns(added)
 
 
+def encode_checked(docs: DataFrame, text: str = "text", ids: str = "ids", exact: str = "exact",
+                   rank_file: str | None = None) -> DataFrame:
+    """Add the token ids of a text column, and whether they decode to the same text.
+
+    Each worker decodes what it has just encoded, so no second set of workers
+    is needed and the decoded texts don't leave it. Null and empty texts get
+    empty arrays, which are exact. Columns that already have an output's name
+    are replaced; all rows are kept.
+    """
+    shared = _broadcast_ranks(docs, rank_file)
+
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def encode_and_compare(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value)
+        parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.bool_()))]
+        for part in _slices(pc.fill_null(texts, "")):
+            coded = codec.encode(part)
+            same = pc.equal(codec.decode(coded), part.cast(pa.binary()))
+            parts.append((coded.cast(pa.list_(pa.int32())), same))
+        return pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["ids", "exact"])
+
+    coded = docs.withColumn(ids, encode_and_compare(F.col(text)))
+    return coded.withColumns({exact: F.col(ids)["exact"], ids: F.col(ids)["ids"]})
+
+
 def decode_column(docs: DataFrame, ids: str = "ids", decoded: str = "decoded", rank_file: str | None = None) -> DataFrame:
     """Add the bytes that a column of token ids stands for.
 

@@ -54,3 +54,14 @@ def test_empty_table(spark, tiktoken_encoding):
 def test_table_of_documents(spark, sf001, tiktoken_encoding):
     rows = byte_bpe.encode_column(spark.read.parquet(f"{sf001}/documents.parquet")).select("text", "ids").collect()
     assert all(r.ids == tiktoken_encoding.encode_ordinary(r.text or "") for r in rows)
+
+
+def test_checked_encoding_gives_the_same_ids(spark, tiktoken_encoding, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 1000)
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(TEXTS)], "doc_id long, text string, exact string")
+    coded = byte_bpe.encode_checked(docs)
+    assert coded.columns == ["doc_id", "text", "exact", "ids"]
+    assert [(r.ids, r.exact) for r in coded.orderBy("doc_id").collect()] == [
+        (tiktoken_encoding.encode_ordinary(t or ""), True) for t in TEXTS
+    ]
+    assert byte_bpe.encode_checked(docs.limit(0)).collect() == []
