@@ -18,9 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlake.llm.steps import stored
+
 MATCH = 50  # bytes
 ANCHOR = 16
 REACH = MATCH - ANCHOR  # how far a string can go beyond its anchor to either side
@@ -78,7 +80,7 @@ def repeated_starts(pieces: np.ndarray, docs: np.ndarray, first: np.ndarray, las
 
 
 def _spans_of_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated stretches (``doc``, ``start``, ``end``) among pieces with the columns ``doc``, ``place``, ``low``, ``piece``."""
+    """Repeated stretches among pieces with the columns ``doc``, ``version``, ``place``, ``low`` and ``piece``."""
     size = np.fromiter(map(len, rows["piece"]), np.int64, len(rows))
     low = rows["low"].to_numpy().astype(np.int64)  # columns before the text begins
     joined = b"".join([b"\0" * a + p + b"\0" * (WIDTH - a - n) for a, p, n in zip(low.tolist(), rows["piece"], size.tolist())])
@@ -89,11 +91,15 @@ def _spans_of_group(rows: pd.DataFrame) -> pd.DataFrame:
     row, begins = np.nonzero(edges == 1)
     ends = np.nonzero(edges == -1)[1]
     place = rows["place"].to_numpy()[row] - REACH
-    return pd.DataFrame({"doc": docs[row], "start": place + begins, "end": place + ends + MATCH - 1})
+    version = rows["version"].to_numpy()[row]
+    return pd.DataFrame({"doc": docs[row], "version": version, "start": place + begins, "end": place + ends + MATCH - 1})
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Repeated stretches of bytes (``doc``, ``start``, ``end``); they may overlap. ``texts`` has ``doc`` and ``data``."""
+    """Repeated stretches of bytes (``doc``, ``version``, ``start``, ``end``); they may overlap.
+
+    ``texts`` has ``doc``, ``version``, which tells apart texts with the same ``doc``, and ``data``.
+    """
 
     @F.arrow_udf("array<struct<hash:long,place:long>>")
     def find_anchors(data: pa.Array) -> pa.Array:
@@ -114,17 +120,41 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             rows.append([{"low": max(0, REACH - p), "piece": text[max(0, p - REACH) : p + ANCHOR + REACH]} for p in found.as_py()])
         return pa.array(rows, pa.list_(pa.struct([("low", pa.int32()), ("piece", pa.binary())])))
 
-    rows = texts.select("doc", F.explode(find_anchors("data")).alias("anchor")).select("doc", "anchor.*")
+    row = ["doc", "version"]
+    rows = texts.select(*row, F.explode(find_anchors("data")).alias("anchor")).select(*row, "anchor.*")
     alike = Window.partitionBy("hash")
     shared = rows.withColumns({"least": F.min("doc").over(alike), "most": F.max("doc").over(alike)}).where("least != most")
     # A document's anchors are at most a few for each 50 bytes of it.
-    per_doc = shared.groupBy("doc").agg(F.collect_list(F.struct("hash", "place")).alias("anchors")).checkpoint()
-    count = per_doc.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    pieces = texts.join(per_doc, "doc").select("doc", "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
-    pieces = pieces.select("doc", F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
-    pieces = pieces.select("doc", "x.anchors.*", "x.pieces.*")
-    group = F.pmod("hash", F.lit(1 + count // GROUP_ROWS))
-    return pieces.groupBy(group).applyInPandas(_spans_of_group, "doc long, start long, end long")
+    per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
+    pieces = texts.join(per_doc, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
+    pieces = pieces.select(*row, F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
+    pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*").withColumn("context", F.xxhash64("low", "piece"))
+    pieces = stored(pieces)
+    # Of equal pieces only the smallest document's is sorted: all strings of the others are in it.
+    firsts = pieces.groupBy("hash", "context").agg(F.min("doc").alias("first"))
+    known = pieces.join(firsts, ["hash", "context"])
+    start = F.col("place") - REACH + F.col("low")
+    copies = known.where((F.col("doc") > F.col("first")) & (F.octet_length("piece") >= MATCH))
+    copies = copies.select(*row, start.alias("start"), (start + F.octet_length("piece")).alias("end"))
+    several = firsts.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    dealt = known.where("doc = first").join(several, "hash").withColumn("key", F.explode(_group_keys()))
+    group = F.pmod("key", F.lit(1 + pieces.count() // GROUP_ROWS))
+    found = dealt.select(*row, "place", "low", "piece", group.alias("group")).groupBy("group")
+    return found.applyInPandas(_spans_of_group, "doc long, version long, start long, end long").union(copies)
+
+
+def _group_keys() -> Column:
+    """Keys such that pieces with an equal string share one: their anchor, or more text where that is too frequent.
+
+    A string has at least half of ``REACH`` on one side of its anchor, so
+    pieces with a frequent anchor go to two groups, one for the text on each side.
+    """
+    half, anchor = REACH // 2, REACH - F.col("low")  # where the anchor starts in the piece
+    begin = F.greatest(anchor - half, F.lit(0))
+    left = F.substring("piece", begin + 1, anchor - begin + ANCHOR)
+    right = F.substring("piece", anchor + 1, F.lit(ANCHOR + half))
+    sides = F.array(F.xxhash64("hash", left, F.lit(0)), F.xxhash64("hash", right, F.lit(1)))
+    return F.when(F.col("contexts") > GROUP_ROWS, sides).otherwise(F.array("hash"))
 
 
 def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,15 +182,15 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), data.alias("data"))
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(data).alias("version"), data.alias("data"))
     # Of equal texts only the smallest document's is searched: each string of the others is in it.
     long = (F.octet_length("data") >= MATCH) & F.col("doc").isNotNull()
-    keys = texts.where(long).select("doc", F.octet_length("data").alias("size"), F.xxhash64("data").alias("hash")).checkpoint()
-    firsts = keys.groupBy("size", "hash").agg(F.min("doc").alias("first")).checkpoint()
-    copies = keys.join(firsts, ["size", "hash"]).where("doc != first")
-    searched = texts.join(copies.select("doc"), "doc", "left_anti").where(long)
-    spans = repeated_spans(searched).union(copies.select("doc", F.lit(0).cast("long"), F.col("size").cast("long")))
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    keys = stored(texts.where(long).select("doc", "version", F.octet_length("data").cast("long").alias("size")))
+    firsts = keys.groupBy("size", "version").agg(F.min("doc").alias("first"))
+    copies = stored(keys.join(firsts, ["size", "version"]).where("doc != first").select("doc", "version", "size"))
+    searched = texts.join(copies, ["doc", "version"], "left_anti").where(long)
+    spans = repeated_spans(searched).union(copies.select("doc", "version", F.lit(0).cast("long"), "size"))
+    spans = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     size = F.octet_length("data").cast("long").alias("n_bytes")
-    found = texts.join(spans, "doc", "left").select("doc", size, remove("data", "spans").alias("found"))
+    found = texts.join(spans, ["doc", "version"], "left").select("doc", size, remove("data", "spans").alias("found"))
     return found.select("doc", "n_bytes", "found.*")

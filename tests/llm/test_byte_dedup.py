@@ -27,9 +27,9 @@ def rows_of(found) -> set[tuple]:
     return {(r.doc, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
 
 
-@pytest.mark.parametrize("part", [4 << 20, 100])
-def test_equal_to_plain_search(spark, monkeypatch, part):
-    monkeypatch.setattr(byte_dedup, "GROUP_ROWS", 50)
+@pytest.mark.parametrize(("part", "group"), [(4 << 20, 50), (100, 4)])
+def test_equal_to_plain_search(spark, monkeypatch, part, group):
+    monkeypatch.setattr(byte_dedup, "GROUP_ROWS", group)
     monkeypatch.setattr(byte_dedup, "PART_BYTES", part)
     draw = random.Random(8)
     letters = "abé \n😀"
@@ -42,6 +42,15 @@ def test_equal_to_plain_search(spark, monkeypatch, part):
     assert rows_of(byte_dedup.remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string"))) == plain_dedup(docs)
 
 
+def test_rows_with_one_key_are_judged_on_their_own_texts(spark):
+    shared = "Made up for the test: a passage that several rows have, long enough to count. "
+    docs = [(1, shared), (2, "x" * 7 + shared), (2, shared + "y" * 9), (2, shared + "y" * 9), (2, "short"), (3, "z" + shared)]
+    found = byte_dedup.remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc, bytes(r.kept).decode()) for r in found) == [
+        (1, shared), (2, "short"), (2, "x" * 7), (2, "y" * 9), (2, "y" * 9), (3, "z"),
+    ]
+
+
 def test_stored_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert rows_of(byte_dedup.remove_repeated_bytes(docs)) == plain_dedup([(r.doc_id, r.text) for r in docs.collect()])
