@@ -128,14 +128,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
     pieces = texts.join(per_doc, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
     pieces = pieces.select(*row, F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
-    pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*").withColumn("context", F.xxhash64("low", "piece"))
-    pieces = stored(pieces)
+    pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*")
+    pieces = stored(pieces.withColumns({"context": F.xxhash64("low", "piece"), "size": F.octet_length("piece")}))
     # Of equal pieces only the smallest document's is sorted: all strings of the others are in it.
     firsts = pieces.groupBy("hash", "context").agg(F.min("doc").alias("first"))
     known = pieces.join(firsts, ["hash", "context"])
     start = F.col("place") - REACH + F.col("low")
-    copies = known.where((F.col("doc") > F.col("first")) & (F.octet_length("piece") >= MATCH))
-    copies = copies.select(*row, start.alias("start"), (start + F.octet_length("piece")).alias("end"))
+    copies = known.where((F.col("doc") > F.col("first")) & (F.col("size") >= MATCH))
+    copies = copies.select(*row, start.alias("start"), (start + F.col("size")).alias("end"))
     several = firsts.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1")
     dealt = known.where("doc = first").join(several, "hash").withColumn("key", F.explode(_group_keys()))
     group = F.pmod("key", F.lit(1 + pieces.count() // GROUP_ROWS))

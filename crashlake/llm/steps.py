@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 
 from crashlake.session import new_run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to a new folder and read back, so that later steps don't depend on earlier executors."""
-    path = new_run_folder(rows.sparkSession, "corpus_steps")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``rows`` written to a new folder and read back, so that later steps don't depend on earlier executors.
+
+    The shuffle files of the write aren't needed again and are freed at its end.
+    """
+    spark = rows.sparkSession
+    path = new_run_folder(spark, "corpus_steps")
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
