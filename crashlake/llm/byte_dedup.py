@@ -126,7 +126,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = rows.withColumns({"least": F.min("doc").over(alike), "most": F.max("doc").over(alike)}).where("least != most")
     # A document's anchors are at most a few for each 50 bytes of it.
     per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
-    pieces = texts.join(per_doc, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
+    pieces = texts.join(stored(per_doc), row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
     pieces = pieces.select(*row, F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
     pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*")
     pieces = stored(pieces.withColumns({"context": F.xxhash64("low", "piece"), "size": F.octet_length("piece")}))
@@ -139,7 +139,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     several = firsts.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1")
     dealt = known.where("doc = first").join(several, "hash").withColumn("key", F.explode(_group_keys()))
     group = F.pmod("key", F.lit(1 + pieces.count() // GROUP_ROWS))
-    found = dealt.select(*row, "place", "low", "piece", group.alias("group")).groupBy("group")
+    found = stored(dealt.select(*row, "place", "low", "piece", group.alias("group"))).groupBy("group")
     return found.applyInPandas(_spans_of_group, "doc long, version long, start long, end long").union(copies)
 
 
@@ -191,6 +191,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     searched = texts.join(copies, ["doc", "version"], "left_anti").where(long)
     spans = repeated_spans(searched).union(copies.select("doc", "version", F.lit(0).cast("long"), "size"))
     spans = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = stored(spans)
     size = F.octet_length("data").cast("long").alias("n_bytes")
     found = texts.join(spans, ["doc", "version"], "left").select("doc", size, remove("data", "spans").alias("found"))
     return found.select("doc", "n_bytes", "found.*")

@@ -19,7 +19,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        rows.select("*").write.parquet(path)
+        rows.select("*").write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
