@@ -88,7 +88,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the line runs of 30 words and more that an earlier place has."""
+    """Every document without the line runs that an earlier place has."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.delete_repeated_lines(docs).select("doc_id", "removed_lines", "text")
 

@@ -50,7 +50,7 @@ def _long_runs(runs: DataFrame, length: int, min_words: int) -> DataFrame:
     return chains.where(F.col("words") >= min_words).select("doc", "first", "last")
 
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 1) -> DataFrame:
     """Runs of lines that an earlier line run equals: ``doc``, ``first`` and ``last`` line, counted from 0.
 
     Documents come in the order of their key; ``doc`` holds the key and a hash
@@ -101,14 +101,15 @@ def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
 
 
 def delete_repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 30, removed: str = "removed_lines"
+    docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 1, removed: str = "removed_lines"
 ) -> DataFrame:
-    """Delete later copies of repeated line runs with at least ``min_words`` words.
+    """Delete later copies of every repeated line run, down to a single line of one word.
 
-    Adds the number of lines removed under the name ``removed``, which
-    replaces a column of that name. Every row stays, if need be with an empty
-    text; null texts stay null. Rows equal in key and text count as one and
-    are changed alike. Lines without a word go with the run around them.
+    A larger ``min_words`` spares runs with fewer words. Adds the number of
+    lines removed under the name ``removed``, which replaces a column of that
+    name. Every row stays, if need be with an empty text; null texts stay
+    null. Rows equal in key and text count as one and are changed alike. Lines
+    without a word go with the run around them.
     """
     runs = repeated_runs(docs, key, text, min_words)
     per_doc = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))  # at most the document's lines

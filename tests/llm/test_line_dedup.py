@@ -39,6 +39,14 @@ def test_equal_to_plain_version(spark):
     assert {r.doc_id: r.text for r in found.collect()} == plain_dedup(docs, 12)
 
 
+def test_short_lines_are_deleted_like_long_ones(spark):
+    docs = [(i, f"Page {i}\nAll rights reserved.\n{'Menu' if i % 2 else 'Back to the top'}\nends {i}") for i in range(20)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string"))
+    kept = {r.doc_id: r.text for r in found.collect()}
+    assert kept == plain_dedup(docs, 1)
+    assert sum("All rights reserved." in text for text in kept.values()) == 1
+
+
 def test_odd_rows(spark):
     long = "one two three four five six"  # made up for the test
     rows = [(1, f"{long}\n\nx", "a"), (2, f"y\n \n{long}\n\nz", "b"), (3, long, "c"), (3, long, "c"), (4, None, "d"), (5, "", "e"), (None, f"{long}\nw", "f")]
