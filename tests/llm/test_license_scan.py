@@ -29,6 +29,41 @@ def test_differences_are_listed(spark):
     assert license_scan.scan_licenses(docs).first().licenses[0].differences
 
 
+SCANNER = license_scan.LicenseScanner(license_scan.TEMPLATES)
+
+
+def _found(text: str) -> list[tuple]:
+    return [(x["license"], x["differences"]) for x in SCANNER.scan(text)]
+
+
+def test_usual_short_notices():
+    for text, expected in {
+        "This project is licensed under the MIT License.": "MIT",
+        "This software is released under the MIT license.": "MIT",
+        "This project is licensed under the BSD 3-Clause License.": "BSD-3-Clause",
+        "Released under the 2-clause BSD license.": "BSD-2-Clause",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL",
+        "It is licensed under the GNU Affero General Public License.": "AGPL",
+        "It is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
+    }.items():
+        assert [name for name, _ in _found(text)] == [expected], text
+    both = "Licensed under either of the Apache License, Version 2.0 or the MIT license at your option."
+    assert [name for name, _ in _found(both)] == ["Apache-2.0", "MIT"]
+    assert _found("She studied under the MIT professor who had a license to fly.") == []
+    assert _found("He read about the GNU General Public License in the news.") == []
+
+
+def test_every_wording_is_found_and_compared_to_its_end():
+    for name, texts in license_scan.TEMPLATES.items():
+        for text in texts:
+            assert _found(f"Copyright 2020\n\n{text}")[0] == (name, []), text[:80]
+    mit = license_scan.TEMPLATES["MIT"][1]
+    added = "The Software must not be used by airlines."  # made up for the test
+    for changed in (mit.replace("THE SOFTWARE IS", f"{added}\n\nTHE SOFTWARE IS"), f"{mit.strip()} {added}"):
+        [(name, differences)] = _found(changed)
+        assert name == "MIT" and "must not be used by airlines" in " ".join(differences)
+
+
 def test_every_notice_of_the_stored_documents(spark, sf01):
     docs = license_scan.scan_licenses(spark.read.parquet(f"{sf01}/documents.parquet"))
     lines = r"(?m)^(Released under the MIT|Licensed under (the Apache|CC BY)|This work is licensed under the GNU)"
