@@ -126,13 +126,13 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Dat
 
     A page takes the verdict of the longest rule that fits. The others are
     judged by character models of what the rules accept and reject on all
-    pages; where that teaches nothing, or the URL is empty, they are allowed.
+    pages, over the whole URL with its query and fragment; where that teaches nothing, or the URL is empty, they are allowed.
     Columns that already have these names are replaced; all rows are kept.
     """
     host, path = split_url(F.col(url))
     added = ("host", "path", "rule", "score", "verdict")
-    rows = pages.select(F.struct("*").alias("_row"), host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("_found", match_rules(F.col("host"), F.col("path"), rules)).withColumn("_text", F.concat("host", "path"))
+    rows = pages.select(F.struct("*").alias("_row"), host.alias("host"), path.alias("path"), F.col(url).alias("_text"))
+    rows = rows.withColumn("_found", match_rules(F.col("host"), F.col("path"), rules))
     texts = rows.where("_text != ''").groupBy(F.col("_text").alias("text")).agg(F.first("_found.verdict").alias("verdict"))
     scores, threshold = score_urls(texts.select("text", (F.col("verdict") == "allow").alias("accepted")))
     blocked = F.lit(False) if threshold is None else F.coalesce(F.col("score") < threshold, F.lit(False))

@@ -71,6 +71,21 @@ def test_models_tell_unlabelled_urls_apart(spark):
     assert sum(r.verdict == r.expected for r in unruled) >= 0.9 * len(unruled)
 
 
+def test_queries_and_urls_without_scheme_are_judged(spark):
+    # Made up for the test: only what follows the path tells these URLs apart.
+    words = {"allow": ["garden", "museum", "library"], "block": ["casino", "jackpot", "pills"]}
+    sites = {"allow": "good.test", "block": "bad.test"}
+    rows = [(f"http://{sites[v]}/page?q={word}{i}", None) for v, some in words.items() for word in some for i in range(60)]
+    rows += [(f"{start}other.test/page{mark}{word}{i}", v) for v, some in words.items() for word in some for i in range(5)
+             for start, mark in (("http://", "?q="), ("http://", "#q="), ("", "?q="))]
+    judged = url_filter.filter_urls(
+        spark.createDataFrame(rows, "url string, expected string"), [UrlRule("allow", "good.test/"), UrlRule("block", "bad.test/")]
+    )
+    unruled = judged.where("expected IS NOT NULL").collect()
+    assert all(r.score is not None for r in unruled)
+    assert sum(r.verdict == r.expected for r in unruled) >= 0.9 * len(unruled)
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([("http://a.b/",), (None,), (None,)], "url string")
     assert [r.verdict for r in url_filter.filter_urls(pages, RULES).collect()] == ["allow"] * 3
