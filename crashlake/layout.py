@@ -85,6 +85,9 @@ PERSON_FACT_COLUMNS: tuple[str, ...] = tuple(
 # Storage types of the fact table: decimals for coordinates and age, text elsewhere.
 STORED_DECIMAL = T.DecimalType(18, 9)
 STORED_DECIMAL_COLUMNS = ("latitude", "longitude", "age")
+STORED_FACT_SCHEMA = T.StructType([
+    T.StructField(f.name, STORED_DECIMAL) if f.name in STORED_DECIMAL_COLUMNS else f for f in FACT_SCHEMA.fields
+])
 
 STAGED_PEOPLE_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]

@@ -9,6 +9,8 @@ accepted row is appended.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,17 +114,19 @@ def stage_people_rows(
     file_col: str = "source_file",
     line_col: str = "line_no",
     date_col: str = "crash_date",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of accepted people files with the crash date parsed to TIMESTAMP_NTZ.
 
     A file with any unparseable date contributes no rows; repeated rows are kept.
+    The columns to ``keep`` follow the people fields.
     """
     accepted = anti_join_checked(rows, rejected_people_files(rows, file_col, date_col), file_col)
     cols = [
         strict_us_timestamp(date_col).alias(c) if c == date_col else F.col(c)
         for c in PEOPLE_FIELDS
     ]
-    return accepted.select(file_col, line_col, *cols)
+    return accepted.select(file_col, line_col, *cols, *keep)
 
 
 def people_date_violations(

@@ -16,7 +16,7 @@ from crashlake.plans.fact_table import build_and_store, check_contracts
 from crashlake.plans.growing_fact import GrowingFactTable
 from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export, load_people_rows
 from crashlake.session import new_run_folder
-from crashlake.sinks.fact_store import from_storage_types
+from crashlake.sinks.fact_store import from_storage_types, read_fact_table
 from crashlake.sinks.staging import StagingCollection
 from crashlake.sources import tables
 
@@ -80,7 +80,7 @@ def run_crash_etl(
     built = build_and_store(split, result.fact_path)
     result.fact_rows = built.load.rows_written
 
-    stored = from_storage_types(spark.read.parquet(result.fact_path))
+    stored = from_storage_types(read_fact_table(spark, result.fact_path))
     outputs = {name: report(stored) for name, report in SEVEN_REPORTS.items()}
     outputs["profile_staging"] = quality.profile_staging(crash_staging.read(), people_staging)
     result.outputs = write_all(outputs, os.path.join(folder, "reports"))
@@ -114,7 +114,7 @@ def crash_etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_table(spark, data_dir, tables.PERSON_EXPORT),
         folder,
     )
-    return from_storage_types(spark.read.parquet(result.fact_path))
+    return from_storage_types(read_fact_table(spark, result.fact_path))
 
 
 # ---------------------------------------------------------------- incremental refresh

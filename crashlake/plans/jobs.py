@@ -21,12 +21,14 @@ from crashlake.layout import JOIN_KEY, NO_DATA, STAGED_CRASH_COLUMNS, STAGED_PEO
 from crashlake.operators import analytics, ingest, quality, reports
 from crashlake.operators.cleaning import clean_crashes, clean_people, people_since
 from crashlake.operators.relational import SplitFact
+from crashlake.plans import sql_reports
 from crashlake.plans.fact_table import build_and_store, fact_rows, split_fact
 from crashlake.session import new_run_folder
 from crashlake.sinks.fact_store import (
     EmptyLoad,
     export_fact_table_jdbc,
     from_storage_types,
+    read_fact_table,
 )
 from crashlake.sinks.staging import StagingCollection
 from crashlake.sources import tables
@@ -222,7 +224,14 @@ def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "build_fact_table")
     path = os.path.join(run, "traffic_incidents")
     build_and_store(_split(spark, data_dir), path)
-    return from_storage_types(spark.read.parquet(path))
+    return from_storage_types(read_fact_table(spark, path))
+
+
+def sql_reports_from_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table once, then answer every report with SQL over the stored rows."""
+    path = os.path.join(new_run_folder(spark, "sql_reports"), "traffic_incidents")
+    build_and_store(_split(spark, data_dir), path)
+    return sql_reports.run_reports(from_storage_types(read_fact_table(spark, path)))
 
 
 def export_fact_table_to_database(

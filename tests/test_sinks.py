@@ -14,7 +14,7 @@ from crashlake.layout import FACT_SCHEMA
 from crashlake.operators.relational import SplitFact
 from crashlake.plans import jobs
 from crashlake.plans.fact_table import build_and_store, fact_rows
-from crashlake.sinks.fact_store import EmptyLoad, export_fact_table_jdbc, replace_fact_table, to_storage_types
+from crashlake.sinks.fact_store import EmptyLoad, export_fact_table_jdbc, read_fact_table, replace_fact_table, to_storage_types
 from tests.support import assert_same_rows, spark_rows
 
 # Made-up fact rows for the test.
@@ -36,7 +36,7 @@ def test_stored_types_and_rows_written(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "t")
     report = replace_fact_table(_fact(spark), path, namespace=f"ns_{uuid.uuid4().hex[:8]}", table="incidents")
     assert report.rows_written == 3
-    stored = spark.read.parquet(path)
+    stored = read_fact_table(spark, path)
     types = dict(stored.dtypes)
     assert types["latitude"] == types["longitude"] == types["age"] == "decimal(18,9)"
     assert types["crash_date"] == "timestamp_ntz" and types["crash_hour"] == "int"
@@ -52,6 +52,19 @@ def test_replacing_with_nothing_fails(spark):
         replace_fact_table(_fact(spark).limit(0), path)
 
 
+@pytest.mark.parametrize("broken", ["no rows", "too large"])
+def test_a_failed_build_keeps_the_stored_table(spark, broken):
+    path, namespace = os.path.join(tempfile.mkdtemp(prefix="fact-"), "t"), f"ns_{uuid.uuid4().hex[:8]}"
+    replace_fact_table(_fact(spark), path, namespace)
+    fact = _fact(spark).limit(0) if broken == "no rows" else _fact(spark).withColumn("latitude", F.lit(1e10))
+    with pytest.raises(Exception, match="no fact rows|latitude doesn't fit"):
+        replace_fact_table(fact, path, namespace)
+    assert read_fact_table(spark, path).count() == 3
+    assert spark.table(f"{namespace}.traffic_incidents").count() == 3
+    replace_fact_table(_fact(spark).limit(2), path, namespace)
+    assert read_fact_table(spark, path).count() == spark.table(f"{namespace}.traffic_incidents").count() == 2
+
+
 def test_build_keeps_crashes_without_a_key(spark):
     crashes = _fact(spark).select(*[f.name for f in FACT_SCHEMA.fields][:9]).withColumn(
         "crash_record_id", F.when(F.col("crash_record_id") == "K2", F.lit(None)).otherwise(F.col("crash_record_id"))
