@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.llm import (
-    byte_bpe, byte_dedup, compression_quality, license_scan, line_dedup, ngram_join, quality_rules, source_mixing,
-    top_k_search, url_filter,
+    byte_bpe, byte_dedup, collocations, compression_quality, decontamination, license_scan, line_dedup, ngram_join,
+    quality_rules, source_mixing, top_k_search, url_filter,
 )
 from crashlake.session import workspace_root
 
@@ -102,3 +102,19 @@ def remove_repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFr
     """How much of every document smaller ids already have in 50-byte strings, with a digest of the rest."""
     found = byte_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
     return found.select(F.col("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages of ten words, and a digest of the items they are from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    searched = decontamination.find_benchmark_text(docs, _table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("found.runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
+    return searched.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def mine_document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
