@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crashlake.plans import etl, jobs
+from crashlake.plans import deliveries, etl, jobs, safety
 
 # Jobs that take (spark, data_dir) and return a DataFrame, by name.
 JOBS = {
@@ -18,6 +18,8 @@ JOBS = {
     for module, names in (
         (jobs, [n for n in dir(jobs) if not n.startswith("_")]),
         (etl, ["crash_etl_full_run", "refresh_fact_table_incremental"]),
+        (deliveries, ["replay_export_deliveries"]),
+        (safety, [n for n in dir(safety) if not n.startswith("_")]),
     )
     for name in names
     if callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__

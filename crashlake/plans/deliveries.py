@@ -59,7 +59,7 @@ class DeliveryStore:
         """Per loaded delivery: documents and people rows it staged, and the fact table's rows after it."""
         return self._ledger.read(self.fact.added_batches())
 
-    def load(self, crash_export: DataFrame, person_export: DataFrame, group_size: int = 500) -> int:
+    def load(self, crash_export: DataFrame, person_export: DataFrame, group_size: int = 2000) -> int:
         """Load every delivery that the ledger lacks, by date, files without one last; returns their number.
 
         ``group_size`` deliveries are loaded at a time, so a stop costs at most
