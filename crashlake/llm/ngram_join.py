@@ -1,8 +1,11 @@
 """Link documents whose sets of word n-grams are nearly equal, and group what is linked.
 
-A document's n-grams have one global order, that of their hashes. Two sets
-that reach the similarity share an n-gram among the first few of each; if both
-prefixes are lengthened by some n-grams, they share as many more. Each
+A document's n-grams have one global order: first those that a sample doesn't
+show to be common, then the common ones, both by their hashes. Two sets that
+reach the similarity share an n-gram among the first few of each; if both
+prefixes are lengthened by some n-grams, they share as many more. This holds
+for any order, but with common n-grams last, a passage that very many documents
+quote doesn't make them candidates. Each
 document looks at several lengths: it can only have a partner if, for every
 length, enough of its prefix occurs elsewhere. It keeps the length at which
 the number of documents per required match promises the fewest candidates.
@@ -27,6 +30,8 @@ from crashlake.llm.steps import stored
 
 BLOCK_DOCS = 1536  # documents of a family that meet as many others in one task
 BLOCK_TOKENS = 1 << 21  # n-grams of these documents; either bound makes more blocks, never fewer comparisons
+ORDER_DOCS = 10_000  # about as many documents show which n-grams are common; they only decide the order of n-grams
+COMMON_NGRAMS = 500_000  # at most as many go last
 MATCH_SHARES = (0.0, 0.02, 0.05)  # how far prefixes are lengthened, as shares of the set
 
 
@@ -40,6 +45,26 @@ def _matches(size: Column, share: float) -> Column:
     return F.floor(size * share) + 1
 
 
+def _common_ngrams(texts: DataFrame, words: int) -> np.ndarray:
+    """N-grams that several documents of a sample have, the most frequent ones if there are too many."""
+    @F.arrow_udf("array<long>")
+    def whole_sets(texts: pa.Array) -> pa.Array:
+        return pa.array(list(shingle_sets(texts, words)), pa.list_(pa.int64()))
+
+    sampled = texts.where(F.pmod(F.xxhash64("doc"), F.lit(max(1, texts.count() // ORDER_DOCS))) == 0)
+    uses = sampled.select(F.explode(whole_sets("text")).alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
+    common = uses.where("uses > 3").orderBy(F.desc("uses"), "token").limit(COMMON_NGRAMS).select("token")
+    return np.sort(common.toArrow()["token"].to_numpy())
+
+
+def _common_last(found: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A set in the global order of its n-grams."""
+    if not len(common):
+        return found
+    last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+    return np.concatenate([found[~last], found[last]])
+
+
 def _shared(tokens: np.ndarray, owners: np.ndarray, count: int, width: int = 2048) -> np.ndarray:
     """How many tokens each two of ``count`` owners share."""
     names, places, uses = np.unique(tokens, return_inverse=True, return_counts=True)
@@ -141,6 +166,8 @@ def link_near_duplicates(
     nothing and have no component.
     """
     longest = max(MATCH_SHARES)
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    common = _common_ngrams(texts, words)
 
     @F.arrow_udf("size long, signature long, prefix array<long>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -149,7 +176,7 @@ def link_near_duplicates(
             n = len(found)
             sizes.append(n)
             signatures.append(xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63)
-            prefixes.append(found[: n - -(-n * percent // 100) + int(n * longest) + 1])
+            prefixes.append(_common_last(found, common)[: n - -(-n * percent // 100) + int(n * longest) + 1])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
             names=["size", "signature", "prefix"],
@@ -157,9 +184,8 @@ def link_near_duplicates(
 
     @F.arrow_udf("array<long>")
     def whole_sets(texts: pa.Array) -> pa.Array:
-        return pa.array(list(shingle_sets(texts, words)), pa.list_(pa.int64()))
+        return pa.array([_common_last(found, common) for found in shingle_sets(texts, words)], pa.list_(pa.int64()))
 
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     measured = stored(texts.select("doc", measure("text").alias("m")).select("doc", "m.*"))
     # Equal sets count once: their smallest document stands for all.
     sets = measured.where("size > 0 AND doc IS NOT NULL").groupBy("size", "signature").agg(
