@@ -82,12 +82,17 @@ def _shared(tokens: np.ndarray, owners: np.ndarray, count: int, width: int = 204
     return total
 
 
+def _slices(count: int, size: int = 256) -> list[slice]:
+    """Rows of a matrix a few at a time, so that no step holds large numbers for all pairs."""
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
 def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches over the links."""
-    least = ids.copy()
+    least, none = ids.copy(), np.iinfo(np.int64).max
     while True:
-        reached = np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1)
-        reached = np.minimum(reached, least)
+        reached = [np.where(linked[part], least, none).min(axis=1) for part in _slices(len(ids))]
+        reached = np.minimum(np.concatenate(reached), least)
         if (reached == least).all():
             return least
         least = reached
@@ -102,14 +107,19 @@ def _verify(percent: int):
         prefix = rows["prefix"].to_numpy()
         in_prefix = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size) < np.repeat(prefix, size)
         matches = rows["matches"].to_numpy()
-        able = _shared(tokens[in_prefix], owners[in_prefix], len(sets)) >= np.minimum(matches[:, None], matches[None, :])
-        some = able.sum(axis=1) > 1
+        linked = np.zeros((len(sets), len(sets)), bool)
+        shared = _shared(tokens[in_prefix], owners[in_prefix], len(sets))
+        for part in _slices(len(sets)):
+            linked[part] = shared[part] >= np.minimum(matches[part, None], matches)
         ids = rows["doc"].to_numpy()
-        if not some.any():
+        if not (linked.sum(axis=1) > 1).any():
             return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        # both / (a + b - both) >= percent / 100, solved for the overlap
-        needed = -(-percent * (size[:, None] + size[None, :]) // (100 + percent))
-        least = _least_reachable(able & (_shared(tokens, owners, len(sets)) >= needed), ids)
+        shared = _shared(tokens, owners, len(sets))
+        for part in _slices(len(sets)):
+            # both / (a + b - both) >= percent / 100, solved for the overlap
+            linked[part] &= shared[part] >= -(-percent * (size[part, None] + size) // (100 + percent))
+        del shared
+        least = _least_reachable(linked, ids)
         return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
     return verify
@@ -195,9 +205,10 @@ def link_near_duplicates(
     able = stored(able)
     parts = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_TOKENS)
     blocks = able.groupBy("family").agg(F.ceil(parts).alias("blocks"))
-    dealt = able.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    # Stored, so that Spark knows its size before it would move all texts to join them.
+    dealt = stored(able.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks"))).drop("size"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rows = texts.join(dealt.drop("size"), "doc").withColumn("shingles", whole_sets("text")).drop("text")
+    rows = texts.join(dealt, "doc").withColumn("shingles", whole_sets("text")).drop("text")
     tiles = rows.withColumn("other", others).groupBy("family", F.least("block", "other"), F.greatest("block", "other"))
     links = tiles.applyInPandas(_verify(percent), "a long, b long")
     copies = measured.where("size > 0").select("size", "signature", F.col("doc").alias("copy"))
