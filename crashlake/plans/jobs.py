@@ -78,17 +78,21 @@ def load_crash_export(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Append the new documents of ``entries`` to ``collection``; returns the written rows and counts.
 
-    Raises :class:`EmptyLoad` when the export holds no readable entry.
+    Entries of rejected files are read and rejected; those of accepted files are
+    written or skipped. Raises :class:`EmptyLoad` when the export holds no readable entry.
     """
     obs = Observation(f"crash_entries_{collection.root}")
-    accepted = ingest.accepted_crash_entries(entries).observe(obs, F.count(F.lit(1)).alias("read"))
+    accepted = ingest.accepted_crash_entries(entries).observe(obs, F.count(F.lit(1)).alias("accepted"))
     docs = ingest.new_crash_documents(accepted, collection.read().select("doc_id"), accepted=True)
     batch_id, written = collection.write_batch(docs)
-    read = int(obs.get.get("read", 0))
-    if read == 0:
+    n_accepted, read = int(obs.get.get("accepted", 0)), entries.count()
+    if n_accepted == 0:
         raise EmptyLoad("the crash export holds no readable entry")
     n_written = written.count()
-    counts = {"entries_read": read, "written": n_written, "skipped": read - n_written, "batch": batch_id}
+    counts = {
+        "entries_read": read, "rejected": read - n_accepted, "written": n_written, "skipped": n_accepted - n_written,
+        "batch": batch_id,
+    }
     log.info("crash load into %s: %s", collection.root, counts)
     return written, counts
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from crashlake.plans import jobs
+from crashlake.sinks.staging import StagingCollection
 from crashlake.operators import quality, reports
 from crashlake.sources.export_json import crash_file_status
 from crashlake.sources.people_csv import parse_people_csv_text
@@ -23,6 +25,8 @@ def test_a_quote_inside_a_field_is_text(spark):
     ('{"data": [["1"]]} {"data": [["2"]]}', "malformed"),
     ('{"data": [["1"]]}, {"data": [["2"]]}', "malformed"),
     ('{"data": [["1"]]} junk }', "malformed"),
+    ('{"data":[["1"]]}] junk }', "malformed"),
+    ('{"data": [["1", NaN]]}', "malformed"),
     ("{'data': [['1']]}", "malformed"),
     ('{"data": [["1"]', "malformed"),
     ('{"data": 5}', "malformed"),
@@ -46,3 +50,12 @@ def test_undated_rows_have_a_null_lag(spark):
     entries = spark.createDataFrame([("crashes_20240105_a.json", [None] * 10 + ["UNKNOWN"])], "source_file string, cells array<string>")
     people = spark.createDataFrame([("people_20240105_a.csv", "01/03/2024 01:00:00 PM")], "source_file string, crash_date string")
     assert {tuple(r) for r in quality.export_arrival_lag(entries, people).collect()} == {("crashes", None, 1), ("people", 2, 1)}
+
+
+def test_entries_of_rejected_files_count_as_read(spark):
+    rows = [("a.json", 0, ["1"]), ("a.json", 1, ["1"]), ("b.json", 0, ["2"]), ("b.json", 1, None)]
+    entries = spark.createDataFrame(rows, "source_file string, entry_pos bigint, cells array<string>")
+    collection = StagingCollection(spark, jobs.new_run_folder(spark, "counts"), jobs.STAGED_CRASH_SCHEMA)
+    _, counts = jobs.load_crash_export(spark, entries, collection)
+    del counts["batch"]
+    assert counts == {"entries_read": 4, "rejected": 2, "written": 1, "skipped": 1}
