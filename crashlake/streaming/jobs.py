@@ -174,6 +174,13 @@ def stream_hourly_counts(
 
 # ---------------------------------------------------------------- fact table
 
+def streamed_fact_table(spark: SparkSession, crash_staging_base: DataFrame, folder: str) -> GrowingFactTable:
+    """The fact table that :func:`stream_fact_table` keeps under ``folder``, to read it or merge its batches."""
+    crashes = StagingCollection(spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, crash_staging_base)
+    people = StagingCollection(spark, os.path.join(folder, "people_staging"), STAGED_PEOPLE_SCHEMA)
+    return GrowingFactTable(spark, os.path.join(folder, "traffic_incidents"), crashes, people)
+
+
 def stream_fact_table(
     spark: SparkSession,
     crash_source_path: str,
@@ -190,11 +197,8 @@ def stream_fact_table(
     A crash's row without people is replaced once people match, however late
     they come.
     """
-    crash_staging = StagingCollection(
-        spark, os.path.join(folder, "crash_staging"), STAGED_CRASH_SCHEMA, crash_staging_base
-    )
-    people_staging = StagingCollection(spark, os.path.join(folder, "people_staging"), STAGED_PEOPLE_SCHEMA)
-    fact = GrowingFactTable(spark, os.path.join(folder, "traffic_incidents"), crash_staging, people_staging)
+    fact = streamed_fact_table(spark, crash_staging_base, folder)
+    crash_staging, people_staging = fact.crashes, fact.people
 
     crash_stream = _file_stream(spark, crash_source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger)
     people_stream = _file_stream(spark, people_source_path, PERSON_EXPORT_SCHEMA, max_files_per_trigger)
