@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.functions.parsing import blank_to_null
-from crashlake.layout import JOIN_KEY
+from crashlake.functions.parsing import blank_to_null, label_or_sentinel
+from crashlake.layout import JOIN_KEY, NO_DATA
 
 # Injury classes of people, and the field of a crash that reports how many there are.
 REPORTED_FIELDS = {
@@ -80,3 +80,63 @@ def injury_count_reconciliation(staging: DataFrame, people: DataFrame) -> DataFr
     return compared.where(~F.col("c.reported").eqNullSafe(F.col("c.counted"))).select(
         "doc_id", "c.injury_class", JOIN_KEY, "c.reported", "c.counted"
     )
+
+
+def is_severe(injury: str = "injury_classification") -> Column:
+    """Whether a person was killed or incapacitated."""
+    return F.coalesce(F.col(injury).isin("FATAL", "INCAPACITATING INJURY"), F.lit(False))
+
+
+NO_EQUIPMENT = "NONE PRESENT"
+
+
+def safety_equipment_effect(people: DataFrame) -> DataFrame:
+    """How each safety equipment changes the risk of severe injury, against people without any in the same crash.
+
+    Comparing within crashes keeps apart what the equipment does and how bad the
+    crashes are in which it is worn. The risk ratio is that of Mantel and Haenszel,
+    with the standard error of its logarithm by Greenland and Robins. People are
+    counted per crash and equipment first, so a crash with very many people is small.
+    """
+    named = [blank_to_null(c).isNotNull() for c in (JOIN_KEY, "injury_classification", "safety_equipment")]
+    riders = people.where(F.col("person_type").isin("DRIVER", "PASSENGER") & named[0] & named[1] & named[2])
+    counts = riders.groupBy(JOIN_KEY, "safety_equipment").agg(
+        F.count("*").alias("n1"), F.count_if(is_severe()).alias("a")
+    )
+    same_crash = Window.partitionBy(JOIN_KEY)
+    bare = F.col("safety_equipment") == NO_EQUIPMENT
+    strata = counts.select(
+        "*", F.max(F.when(bare, F.col("n1"))).over(same_crash).alias("n0"), F.max(F.when(bare, F.col("a"))).over(same_crash).alias("b")
+    ).where(~bare & F.col("n0").isNotNull()).withColumn("n", F.col("n0") + F.col("n1"))
+    sums = strata.groupBy("safety_equipment").agg(
+        F.count("*").alias("num_crashes"), F.sum("n1").alias("num_people"), F.sum("a").alias("num_severe"),
+        F.sum(F.expr("a * n0 / n")).alias("r"), F.sum(F.expr("b * n1 / n")).alias("s"),
+        F.sum(F.expr("(double(a) * n1 * (n0 - b) + double(b) * n0 * (n1 - a)) / (double(n) * n)")).alias("spread"),
+    )
+    return sums.select(
+        "safety_equipment", "num_crashes", "num_people", "num_severe",
+        F.expr("CASE WHEN s > 0 THEN r / s END").alias("risk_ratio"),
+        F.expr("CASE WHEN r > 0 AND s > 0 THEN sqrt(spread / (r * s)) END").alias("log_error"),
+    )
+
+
+def passenger_harm_by_driver(people: DataFrame) -> DataFrame:
+    """Passengers, and those severely injured, by what stands on their own driver's row.
+
+    Passengers of vehicles without a driver's row have nulls there. A vehicle is
+    reduced to two numbers and its distinct drivers' rows before both meet, and
+    people delivered again don't count again.
+    """
+    vehicle = [JOIN_KEY, "vehicle_id"]
+    fields = ["driver_action", "physical_condition", "cell_phone_use"]
+    riding = people.where(blank_to_null(JOIN_KEY).isNotNull() & blank_to_null("vehicle_id").isNotNull())
+    passengers = riding.where((F.col("person_type") == "PASSENGER") & F.col("person_id").isNotNull())
+    harmed = passengers.groupBy(*vehicle, "person_id").agg(F.max(is_severe()).alias("severe")).groupBy(*vehicle).agg(
+        F.count("*").alias("passengers"), F.count_if("severe").alias("severe")
+    )
+    drivers = riding.where(F.col("person_type") == "DRIVER").select(
+        *vehicle, *[label_or_sentinel(c, NO_DATA).alias(c) for c in fields]
+    ).distinct()
+    return harmed.join(drivers, vehicle, "left").groupBy(*fields).agg(
+        F.sum("passengers").alias("num_passengers"), F.sum("severe").alias("num_severe")
+    )

@@ -83,10 +83,112 @@ SELECT r.doc_id, r.injury_class, r.crash_record_id, any_value(r.reported) AS rep
 FROM reports r JOIN people_staging p ON p.crash_record_id = r.crash_record_id AND r.crash_record_id <> ''
 GROUP BY r.doc_id, r.injury_class, r.crash_record_id HAVING counted IS DISTINCT FROM any_value(r.reported)"""
 
+_SINCE = "crash_date >= TIMESTAMP '2024-01-01 00:00:00'"
+_SEVERE = "injury_classification IN ('FATAL', 'INCAPACITATING INJURY')"
+
+SAFETY_EQUIPMENT_EFFECT_SQL = f"WITH {PEOPLE_STAGING_SQL_CTE}" + f""", riders AS (
+  SELECT crash_record_id AS crash, safety_equipment AS worn, CAST({_SEVERE} AS INTEGER) AS severe FROM people_staging
+  WHERE {_SINCE} AND person_type IN ('DRIVER', 'PASSENGER')
+    AND crash_record_id <> '' AND injury_classification <> '' AND safety_equipment <> ''
+), counts AS (SELECT crash, worn, count(*)::DOUBLE AS n, sum(severe)::DOUBLE AS severe FROM riders GROUP BY ALL),
+strata AS (
+  SELECT w.worn, w.n AS n1, w.severe AS a, o.n AS n0, o.severe AS b, w.n + o.n AS n
+  FROM counts w JOIN counts o ON w.crash = o.crash AND o.worn = 'NONE PRESENT' AND w.worn <> 'NONE PRESENT'
+), sums AS (
+  SELECT worn, count(*) AS crashes, sum(n1) AS people, sum(a) AS severe, sum(a * n0 / n) AS r, sum(b * n1 / n) AS s,
+         sum((a * n1 * (n0 - b) + b * n0 * (n1 - a)) / n ** 2) AS spread
+  FROM strata GROUP BY worn
+)
+SELECT worn AS safety_equipment, crashes AS num_crashes, people::BIGINT AS num_people, severe::BIGINT AS num_severe,
+       CASE WHEN s <> 0 THEN r / s END AS risk_ratio, CASE WHEN r * s <> 0 THEN sqrt(spread / (r * s)) END AS log_error
+FROM sums"""
+
+PASSENGER_HARM_BY_DRIVER_SQL = f"WITH {PEOPLE_STAGING_SQL_CTE}" + f""", riding AS (
+  SELECT *, row(crash_record_id, vehicle_id) AS vehicle FROM people_staging
+  WHERE {_SINCE} AND crash_record_id <> '' AND vehicle_id <> ''
+), drivers AS (
+  SELECT DISTINCT vehicle, coalesce(nullif(driver_action, ''), 'No Data') AS driver_action,
+         coalesce(nullif(physical_condition, ''), 'No Data') AS physical_condition,
+         coalesce(nullif(cell_phone_use, ''), 'No Data') AS cell_phone_use
+  FROM riding WHERE person_type = 'DRIVER'
+)
+SELECT d.driver_action, d.physical_condition, d.cell_phone_use, count(DISTINCT row(p.vehicle, p.person_id)) AS num_passengers,
+       count(DISTINCT row(p.vehicle, p.person_id)) FILTER (WHERE p.{_SEVERE}) AS num_severe
+FROM riding p LEFT JOIN drivers d ON p.vehicle = d.vehicle
+WHERE p.person_type = 'PASSENGER' AND p.person_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+_NEW_DOCUMENTS = """new_documents AS (
+  SELECT source_file, cells FROM crash_export
+  WHERE source_file NOT IN (
+      SELECT source_file FROM crash_export WHERE cells IS NULL OR len(cells) = 0 OR cells[1] IS NULL)
+    AND cells[1] NOT IN (SELECT doc_id FROM crash_staging)
+  QUALIFY row_number() OVER (PARTITION BY cells[1] ORDER BY source_file, entry_pos) = 1
+)"""
+
+RECOVER_UNMATCHED_PEOPLE_SQL = f"WITH {PEOPLE_STAGING_SQL_CTE}, {_NEW_DOCUMENTS}" + """, keys AS (
+  SELECT crash_record_id AS key FROM crash_staging WHERE crash_record_id <> ''
+  UNION SELECT cells[9] FROM new_documents WHERE cells[9] <> ''
+), people AS (SELECT *, crash_record_id IN (SELECT key FROM keys) AND crash_record_id <> '' AS matched FROM people_staging),
+lost AS (SELECT DISTINCT source_file, line_no, person_id, crash_record_id, vehicle_id, crash_date FROM people WHERE matched IS NOT TRUE),
+near_keys AS (
+  SELECT lower(trim(key, ' ')) AS near, min(key) AS found FROM keys WHERE trim(key, ' ') <> '' GROUP BY 1 HAVING count(DISTINCT key) = 1
+), vehicles AS (
+  SELECT vehicle_id, crash_date, min(crash_record_id) AS found FROM people WHERE matched AND vehicle_id <> ''
+  GROUP BY 1, 2 HAVING count(DISTINCT crash_record_id) = 1
+)
+SELECT l.source_file, l.line_no, l.person_id, coalesce(k.found, v.found) AS found_crash,
+       CASE WHEN k.found IS NOT NULL THEN 'key' WHEN v.found IS NOT NULL THEN 'vehicle' END AS evidence
+FROM lost l LEFT JOIN near_keys k ON lower(trim(l.crash_record_id, ' ')) = k.near
+LEFT JOIN vehicles v ON l.vehicle_id = v.vehicle_id AND l.crash_date = v.crash_date"""
+
+RESTORE_MISSING_COORDINATES_SQL = f"WITH {_ALL_CRASHES.replace('SELECT crash_record_id,', 'SELECT doc_id, street_name, street_direction, street_no,', 1)}" + """,
+docs AS (
+  SELECT doc_id, latitude AS lat, longitude AS lon,
+         CASE WHEN street_name <> '' AND regexp_full_match(street_no, '[0-9]{1,9}') THEN street_no::BIGINT END AS number,
+         street_name || '|' || coalesce('=' || street_direction, '') AS street,
+         lat IN (0, -1) OR lon IN (0, -1) OR abs(lat) > 90 OR abs(lon) > 180 AS unplaced
+  FROM clean_crashes
+), points AS (
+  SELECT street, number, avg(lat) AS lat, avg(lon) AS lon FROM docs WHERE NOT unplaced AND number IS NOT NULL GROUP BY 1, 2
+), lower_points AS (
+  SELECT d.doc_id, max_by(p, p.number) AS p FROM docs d JOIN points p ON d.street = p.street AND p.number <= d.number WHERE unplaced GROUP BY 1
+), higher_points AS (
+  SELECT d.doc_id, min_by(p, p.number) AS p FROM docs d JOIN points p ON d.street = p.street AND p.number >= d.number WHERE unplaced GROUP BY 1
+), sides AS (
+  SELECT d.doc_id, d.number AS n, coalesce(l.p, h.p) AS a, coalesce(h.p, l.p) AS b
+  FROM docs d LEFT JOIN lower_points l USING (doc_id) LEFT JOIN higher_points h USING (doc_id) WHERE unplaced
+)
+SELECT doc_id, CASE WHEN a.number = b.number THEN a.lat ELSE a.lat + (b.lat - a.lat) * (n - a.number) / (b.number - a.number) END AS latitude,
+       CASE WHEN a.number = b.number THEN a.lon ELSE a.lon + (b.lon - a.lon) * (n - a.number) / (b.number - a.number) END AS longitude,
+       least(abs(n - a.number), abs(n - b.number)) AS number_gap
+FROM sides"""
+
+EXPECTED_CRASHES_BY_MONTH_SQL = f"WITH {_NEW_DOCUMENTS}" + """, dated AS (
+  SELECT date_trunc('month', try_cast(replace(cells[11], 'T', ' ') AS TIMESTAMP))::DATE AS m,
+         date_trunc('month', try_strptime(regexp_extract(source_file, '^[^_]*_([0-9]{8})', 1), '%Y%m%d'))::DATE AS arrived
+  FROM new_documents
+), late AS (SELECT m, date_diff('month', m, arrived) AS delay FROM dated WHERE arrived >= m),
+months AS (
+  SELECT m, count(*) AS n, date_diff('month', m, (SELECT max(m + to_months(delay::INTEGER)) FROM late)::DATE) AS age FROM late GROUP BY m
+), reached AS (
+  SELECT m, d, (SELECT count(*) FROM late l WHERE l.m = s.m AND l.delay <= s.d) AS c
+  FROM (SELECT m, unnest(range(age + 1)) AS d FROM months) s
+), growth AS (
+  SELECT b.d, CASE WHEN sum(a.c) > 0 THEN sum(b.c) / sum(a.c) ELSE 1 END AS g
+  FROM reached a JOIN reached b ON a.m = b.m AND b.d = a.d + 1 GROUP BY b.d
+)
+SELECT m AS crash_month, n AS num_arrived, n * coalesce(product(g), 1) AS num_expected, 1 / coalesce(product(g), 1) AS share_arrived
+FROM months LEFT JOIN growth ON d > age GROUP BY m, n"""
+
 SAFETY_SQL: dict[str, str] = {
     "severe_injury_condition_sets": SEVERE_INJURY_CONDITION_SETS_SQL,
     "secondary_crash_pairs": SECONDARY_CRASH_PAIRS_SQL,
     "crash_version_history": CRASH_VERSION_HISTORY_SQL,
     "high_injury_streets": HIGH_INJURY_STREETS_SQL,
     "injury_count_reconciliation": INJURY_COUNT_RECONCILIATION_SQL,
+    "safety_equipment_effect": SAFETY_EQUIPMENT_EFFECT_SQL,
+    "passenger_harm_by_driver": PASSENGER_HARM_BY_DRIVER_SQL,
+    "recover_unmatched_people": RECOVER_UNMATCHED_PEOPLE_SQL,
+    "restore_missing_coordinates": RESTORE_MISSING_COORDINATES_SQL,
+    "expected_crashes_by_month": EXPECTED_CRASHES_BY_MONTH_SQL,
 }
