@@ -32,18 +32,29 @@ def _matrix(vectors: pd.Series, width: int, kind: type) -> np.ndarray:
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray, item_ids: np.ndarray, k: int):
-    """Yield (query's place, places of its best ``k`` items, their scores); ties go to the smaller id."""
+    """Yield (query's place, places of its best ``k`` items, their scores); ties go to the smaller id.
+
+    Matrices of Python integers serve products too large for floating point: all
+    lists are read, the bounds allow for rounding, and the scores stay exact.
+    """
+    exact = items.dtype != object
+    asked, whole = queries, items
+    if not exact:
+        queries, items = queries.astype(np.float64), items.astype(np.float64)
     lists = np.sort(items, axis=0)
     last = len(items) - 1
     for start in range(0, len(queries), SLICE):
         part = queries[start : start + SLICE]
         signed = np.hstack([np.maximum(part, 0), np.minimum(part, 0)])
         own = query_ids[start : start + SLICE, None] == item_ids[None, :]
-        for depth in DEPTHS:
+        for depth in DEPTHS if exact else DEPTHS[-1:]:
             read = min(last, math.ceil(depth * len(items)))
             high, low = lists[last - read], lists[read]
             upper = signed @ np.hstack([np.maximum(items, high), np.minimum(items, low)]).T  # what is unread lies beyond
             lower = signed @ np.hstack([np.where(items >= high, items, lists[0]), np.where(items <= low, items, lists[last])]).T
+            if not exact:
+                rounding = (items.shape[1] + 3) * 2.0**-52 * (np.abs(part) @ np.abs(items).T)
+                upper, lower = upper + rounding, lower - rounding
             upper[own] = lower[own] = -np.inf
             if len(items) <= k:
                 able = ~own
@@ -53,7 +64,7 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
                 break
         for q, row in enumerate(able):
             places = np.flatnonzero(row)
-            scores = items[places] @ part[q]
+            scores = (whole[places] @ asked[start + q]).astype(np.int64)
             best = np.lexsort((item_ids[places], -scores))[:k]
             yield start + q, places[best], scores[best]
 
@@ -65,15 +76,14 @@ def _search_blocks(k: int):
             width = max(queries["vector"].map(len).max(), items["vector"].map(len).max())
             reach = [max(max(map(abs, v), default=0) for v in side["vector"]) for side in (queries, items)]
             bound = width * int(reach[0]) * int(reach[1])
-            kind = np.float32 if bound < 2**24 else np.float64  # whole numbers up to there are exact
-            if bound >= 2**53:
-                raise ValueError("inner products of 2**53 and more can't be computed exactly")
+            # Whole numbers up to these bounds are exact in floating point.
+            kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
             query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
             asked, held = (_matrix(side["vector"], width, kind) for side in (queries, items))
             for q, places, scores in best_of_block(asked, query_ids, held, item_ids, k):
                 found["query_id"].append(np.full(len(places), query_ids[q]))
                 found["id"].append(item_ids[places])
-                found["score"].append(scores.astype(np.int64))
+                found["score"].append(scores)
         return pd.DataFrame({c: np.concatenate(v) if v else np.empty(0, np.int64) for c, v in found.items()})
 
     return search
@@ -86,7 +96,7 @@ def search_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", vect
     count as zero. Rows whose id, vector or any component is null take no
     part, and rows equal in id and vector count once. Returns ``query_id``,
     ``rank`` from 1, the found row's id under the name of ``key``, and
-    ``score``; equal scores rank by the smaller id.
+    ``score``; equal scores rank by the smaller id. A score that doesn't fit a long is an error.
     """
     rows = vectors.where(is_query | ~is_query).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("vector"), is_query.alias("query")

@@ -19,7 +19,7 @@ def plain_search(rows, k):
     return found
 
 
-@pytest.mark.parametrize("count, width, largest", [(0, 3, 5), (1, 3, 5), (15, 3, 2), (400, 8, 3), (900, 32, 40), (60, 4, 10**6)])
+@pytest.mark.parametrize("count, width, largest", [(0, 3, 5), (1, 3, 5), (15, 3, 2), (400, 8, 3), (900, 32, 40), (60, 4, 10**6), (400, 4, 10**9)])
 def test_equal_to_all_products(spark, monkeypatch, count, width, largest):
     monkeypatch.setattr(top_k_search, "LEAST_BLOCKS", (3, 2))
     draw = random.Random(count)
@@ -30,3 +30,11 @@ def test_equal_to_all_products(spark, monkeypatch, count, width, largest):
     found = top_k_search.search_top_k(vectors, F.col("vec_id") % 5 == 0, k=7).collect()
     assert len(found) == len(set(found))
     assert {tuple(r) for r in found} == plain_search(rows, 7)
+
+
+def test_close_scores_beyond_floating_point(spark, monkeypatch):
+    monkeypatch.setattr(top_k_search, "LEAST_BLOCKS", (2, 2))
+    rows = [(i, [2_000_000_000 + i % 7, 1_000_000_000 - i % 5]) for i in range(100)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = top_k_search.search_top_k(vectors, F.col("vec_id") % 5 == 0, k=7).collect()
+    assert {tuple(r) for r in found} == plain_search(rows, 7)
