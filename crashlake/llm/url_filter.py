@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +54,10 @@ def match_rules(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def _grams(text: Column) -> Column:
-    padded = F.concat(F.lit(START * (ORDER - 1)), text, F.lit(END))
-    return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.substring(padded, at, F.lit(ORDER)))
+    """Every run of ``ORDER`` characters; the text is split once, so the time grows with its length."""
+    characters = F.split(F.concat(F.lit(START * (ORDER - 1)), text, F.lit(END)), "")
+    shifted = [F.slice(characters, 1 + k, F.length(text) + 1) for k in range(ORDER)]
+    return reduce(lambda left, right: F.zip_with(left, right, lambda a, b: F.concat(a, b)), shifted)
 
 
 def gram_ratios(grams: DataFrame) -> DataFrame:

@@ -90,3 +90,11 @@ def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([("http://a.b/",), (None,), (None,)], "url string")
     assert [r.verdict for r in url_filter.filter_urls(pages, RULES).collect()] == ["allow"] * 3
     assert url_filter.filter_urls(pages.limit(0), RULES).collect() == []
+
+
+def test_grams_of_any_text(spark):
+    texts = ["", "a", "http://x.org/a b", "é漢😀\n😀", "ab" * 60_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", url_filter._grams(F.col("text")).alias("grams"))
+    for text, grams in rows.collect():
+        padded = "\x02\x02\x02" + text + "\x03"
+        assert grams == [padded[k : k + 4] for k in range(len(text) + 1)]
