@@ -94,6 +94,19 @@ def test_clusters_cover_real_points(spark):
     assert found == sorted((round(a, 1), round(b, 1)) for a, b in centres)
 
 
+def test_clusters_measure_distances_on_the_globe(spark):
+    # Far north, ten degrees of longitude are shorter than two of latitude; one pair lies across the date line.
+    rows = [(85.0, 175.0, "a"), (85.0, -175.0, "b"), (82.0, 175.0, "c"), (82.0, -175.0, "d")]
+    fact = spark.createDataFrame(rows, "latitude double, longitude double, location string")
+    out = analytics.geo_hotspot_clusters(fact, k=2).collect()
+    assert sorted(round(r["center_latitude"]) for r in out) == [82, 85]
+    assert all(abs(abs(r["center_longitude"]) - 180) < 1e-6 and 40 < r["mean_distance"] < 80 for r in out)
+
+
+def test_model_without_people(spark):
+    assert dict(analytics.injury_severity_model(spark.createDataFrame([], FACT_SCHEMA)).collect()) == {"train_rows": 0, "test_rows": 0}
+
+
 def test_model_learns_a_real_signal(spark):
     # Made-up people: injury follows safety equipment 90 % of the time.
     rng = random.Random(2)
@@ -114,4 +127,5 @@ def test_model_learns_a_real_signal(spark):
 
 def test_model_on_tables_is_not_worse_than_the_prior(spark, sf01):
     metrics = dict(jobs.injury_severity_model(spark, sf01).collect())
+    assert metrics["heldout_log_loss"] <= 1.01 * metrics["prior_log_loss"]  # the frequencies are fitted in steps, so not exactly
     assert metrics["heldout_accuracy"] >= metrics["majority_class_accuracy"] - 0.02
