@@ -184,13 +184,16 @@ def crash_conflicting_versions(crash_staging: DataFrame, entries: DataFrame) ->
 
 
 def crash_record_reissues(crash_staging: DataFrame) -> DataFrame:
-    """crash_record_ids held by two or more staged documents, with their sorted doc_ids."""
+    """crash_record_ids held by two or more staged documents, with their sorted doc_ids.
+
+    Documents are counted first, so that lists are built for reissued crashes only.
+    """
+    docs = crash_staging.where(F.col("crash_record_id").isNotNull()).select("crash_record_id", "doc_id")
+    counts = docs.groupBy("crash_record_id").agg(F.count(F.lit(1)).cast("bigint").alias("docs"))
     return (
-        crash_staging.where(F.col("crash_record_id").isNotNull())
-        .groupBy("crash_record_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("docs"), F.collect_list("doc_id").alias("_ids"))
-        .where(F.col("docs") >= 2)
-        .select("crash_record_id", "docs", F.array_sort("_ids").alias("row_ids"))
+        docs.join(counts.where(F.col("docs") >= 2), "crash_record_id")
+        .groupBy("crash_record_id", "docs")
+        .agg(F.array_sort(F.collect_list("doc_id")).alias("row_ids"))
     )
 
 

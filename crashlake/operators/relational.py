@@ -140,6 +140,25 @@ def grouped_counts(
     return joined.groupBy(*keys).agg(F.sum(weight).cast("bigint").alias(count_name))
 
 
+# Rows that one step of an expansion makes from one counted row.
+REPEAT_CHUNK = 4096
+
+
+def numbered_repeats(counted: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row of ``counted`` as often as its ``count`` says, numbered from 0 in the column ``number``.
+
+    Rows are expanded in chunks that are spread over the cluster, so one row
+    that stands for a third of all rows does not land in one task.
+    """
+    chunk = F.lit(REPEAT_CHUNK).cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(count) - 1) / chunk).cast("bigint"))
+    others = [c for c in counted.columns if c != count]
+    spread = counted.where(F.col(count) > 0).select("*", F.explode(chunks).alias("_chunk")).repartition(*others, "_chunk")
+    start = F.col("_chunk") * chunk
+    size = F.least(chunk, F.col(count) - start)
+    return spread.select(*others, F.explode(F.sequence(start, start + size - 1)).alias(number))
+
+
 def fact_rows(fact: FactLike) -> DataFrame:
     return fact if isinstance(fact, DataFrame) else fact.rows()
 

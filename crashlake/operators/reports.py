@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.layout import MISSING_NUMBER, UNKNOWN_LABEL
-from crashlake.operators.relational import FactLike, crash_rows, fact_rows, grouped_counts
+from crashlake.operators.relational import FactLike, crash_rows, grouped_counts, numbered_repeats
 
+# Columns by which the count reports group the fact rows.
+COUNTED_COLUMNS = (
+    "crash_hour", "weather_condition", "lighting_condition", "prim_contributory_cause", "driver_action",
+    "physical_condition", "cell_phone_use", "latitude", "longitude", "location",
+)
 
 
 def sorted_small(df: DataFrame, *order) -> DataFrame:
@@ -186,8 +191,15 @@ def report_cell_phone(fact: FactLike) -> DataFrame:
 
 
 def report_geo_points(fact: FactLike) -> DataFrame:
-    """Coordinates and location of every fact row, repeats and sentinel points included."""
-    return fact_rows(fact).select("latitude", "longitude", "location")
+    """Coordinates and location of every fact row, repeats and sentinel points included.
+
+    Rows of one point are alike, so they are counted first and repeated at the
+    end; no person row takes part in a join.
+    """
+    point = ["latitude", "longitude", "location"]
+    if isinstance(fact, DataFrame):
+        return fact.select(*point)
+    return numbered_repeats(grouped_counts(fact, point, "_rows"), "_rows", "_number").select(*point)
 
 
 def report_geo_weighted(fact: FactLike) -> DataFrame:

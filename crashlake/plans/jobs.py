@@ -32,7 +32,13 @@ from crashlake.sinks.fact_store import (
 )
 from crashlake.sinks.staging import StagingCollection
 from crashlake.sources import tables
-from crashlake.sources.export_json import parse_crash_export_text, rejected_crash_texts
+from crashlake.sources.export_json import (
+    crash_file_status,
+    loadable_entries,
+    parse_crash_export_text,
+    rejected_crash_texts,
+    rejected_files,
+)
 from crashlake.sources.people_csv import parse_people_csv_text
 
 log = logging.getLogger(__name__)
@@ -67,6 +73,13 @@ def _split(spark: SparkSession, data_dir: str) -> SplitFact:
     return split_fact(_crash_staging(spark, data_dir), _people_staging(spark, data_dir))
 
 
+def _stored(rows: DataFrame, run: str) -> DataFrame:
+    """``rows`` as a stored table of this run, so that the steps that follow don't compute them again."""
+    path = os.path.join(run, "stored_once")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- staging loads
 
 def _crash_collection(spark: SparkSession, run: str, base: DataFrame) -> StagingCollection:
@@ -243,13 +256,17 @@ def export_fact_table_to_database(
 ) -> DataFrame:
     """Replace a database table with the fact rows and read it back typed.
 
+    The fact table is stored first, so its join runs in as many tasks as it
+    needs, and the few connections to the database only copy stored rows.
     Without ``url`` an in-memory embedded Derby database inside this process
     is used, which opens no port.
     """
     run = new_run_folder(spark, "export_fact_table_to_database")
     db_url = url or f"jdbc:derby:memory:incidents_{os.path.basename(run)};create=true"
     props = {} if url else {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    _, back = export_fact_table_jdbc(fact_rows(_split(spark, data_dir)), db_url, table, props)
+    path = os.path.join(run, "traffic_incidents")
+    build_and_store(_split(spark, data_dir), path)
+    _, back = export_fact_table_jdbc(read_fact_table(spark, path), db_url, table, props)
     return back
 
 
@@ -315,7 +332,8 @@ def report_cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_action_condition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_action_condition_pivot(reports.cause_counts(_split(spark, data_dir)))
+    causes = reports.cause_counts(_split(spark, data_dir))
+    return reports.report_action_condition_pivot(_stored(causes, new_run_folder(spark, "report_action_condition_pivot")))
 
 
 def report_cell_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +353,9 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_totals_check(_split(spark, data_dir))
+    """Do the count reports add up to the fact rows? The rows are joined and stored once, then read by each report."""
+    rows = fact_rows(_split(spark, data_dir)).select(*reports.COUNTED_COLUMNS)
+    return reports.report_totals_check(_stored(rows, new_run_folder(spark, "report_totals_check")))
 
 
 def age_quartiles_by_injury(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,18 +400,18 @@ def text_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_crash_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw crash JSON files, new row_ids only; unreadable files are held back and listed in a quarantine."""
     run = new_run_folder(spark, "ingest_crash_text_files")
-    texts = _export_texts(spark, data_dir, "crashes")
+    files = _stored(crash_file_status(_export_texts(spark, data_dir, "crashes")), run)
     held_back = os.path.join(run, "quarantine", "crash_texts")
-    rejected_crash_texts(texts).write.mode("overwrite").parquet(held_back)
+    rejected_files(files).write.mode("overwrite").parquet(held_back)
     collection = _crash_collection(spark, run, _crash_staging(spark, data_dir))
-    written, _ = load_crash_export(spark, parse_crash_export_text(texts), collection)
+    written, _ = load_crash_export(spark, loadable_entries(files), collection)
     return written
 
 
 def ingest_people_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw people CSV files with a strictly parsed crash date; bad files are rejected whole and listed."""
     run = new_run_folder(spark, "ingest_people_text_files")
-    records = parse_people_csv_text(_export_texts(spark, data_dir, "people"))
+    records = _stored(parse_people_csv_text(_export_texts(spark, data_dir, "people")), run)
     held_back = os.path.join(run, "quarantine", "people_texts")
     ingest.rejected_people_files(records).write.mode("overwrite").parquet(held_back)
     schema = T.StructType(

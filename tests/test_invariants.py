@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from crashlake.operators import ingest, reports
+from crashlake.operators.relational import SplitFact
 from crashlake.plans import jobs
 from crashlake.plans import etl
 from crashlake.plans.fact_table import fact_rows
@@ -119,3 +120,16 @@ def test_people_load_reports_rows_read_and_written(spark, sf001):
 def test_refresh_equals_a_full_run(spark, sf001):
     refreshed = spark_rows(etl.refresh_fact_table_incremental(spark, sf001))
     assert_same_rows(refreshed, spark_rows(etl.crash_etl_full_run(spark, sf001)), "refresh")
+
+
+def test_map_points_repeat_a_crash_with_very_many_people(spark):
+    # Made-up rows: one crash with more people than one step expands, one without any.
+    crashes = spark.createDataFrame(
+        [("K1", 41.5, -87.5, None), ("K2", -1.0, -1.0, "No Data")],
+        "crash_record_id string, latitude double, longitude double, location string",
+    )
+    people = spark.range(10_000).select(F.lit("K1").alias("crash_record_id"), F.lit("N").alias("cell_phone_use"))
+    split = SplitFact(crashes, people, "crash_record_id")
+    found = reports.report_geo_points(split)
+    assert_same_rows(spark_rows(found), spark_rows(reports.report_geo_points(split.rows())), "map points")
+    assert found.count() == 10_001
