@@ -28,6 +28,8 @@ from crashlake.operators.relational import BROADCAST_KEY_LIMIT
 from crashlake.plans.growing_fact import GrowingFactTable
 from crashlake.plans.jobs import STAGED_CRASH_SCHEMA
 from crashlake.sinks.staging import StagingCollection
+from crashlake.sources.positional import entries_to_documents
+from crashlake.streaming.row_ids import ON_DISK, STATE_STORE, SeenRowIds
 
 CRASH_EXPORT_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -72,16 +74,27 @@ def stream_crash_ingest(
 ) -> DataFrame:
     """Stage crash export files as they arrive: whole-file rejection, first row_id wins, staged ids skipped.
 
-    Returns the staging after all available files are processed.
+    The files that arrived are judged first. Then a second query stages the
+    entries whose row_ids it hasn't seen; it keeps those ids as state, so no
+    batch reads the staging (see :mod:`crashlake.streaming.row_ids`). Returns
+    the staging after all available files are processed.
     """
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch_id = epoch + 1
-        staged = staging.read(without=batch_id).select("doc_id")
-        staging.write_batch(ingest.new_crash_documents(batch, staged), batch_id)
-
-    stream = _file_stream(spark, source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger)
-    _run(stream, process, checkpoint, f"crash_ingest_{abs(hash(checkpoint))}")
+    seen = SeenRowIds(spark, os.path.join(checkpoint, "row_ids"), staging)
+
+    def land(batch: DataFrame, epoch: int) -> None:
+        seen.land(ingest.first_entry_per_row_id(ingest.accepted_crash_entries(batch)), epoch)
+
+    def stage(batch: DataFrame, epoch: int) -> None:
+        staging.write_batch(entries_to_documents(batch), epoch + 1)
+
+    name = abs(hash(checkpoint))
+    _run(_file_stream(spark, source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger), land, checkpoint, f"crash_files_{name}")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # the ids of a large staging don't fit in memory
+    try:
+        _run(seen.unseen(), stage, seen.checkpoint, f"crash_ingest_{name}")
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return staging.read()
 
 

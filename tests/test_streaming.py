@@ -18,6 +18,7 @@ from crashlake.operators.cleaning import clean_crashes, clean_people
 from crashlake.plans.jobs import STAGED_CRASH_SCHEMA, load_crash_export
 from crashlake.sinks.staging import StagingCollection
 from crashlake.streaming import jobs as streaming
+from crashlake.streaming.row_ids import SeenRowIds
 from tests.support import assert_same_rows, spark_rows
 
 PEOPLE_SCHEMA = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in PEOPLE_FIELDS)
@@ -195,3 +196,32 @@ def test_stream_after_a_batch_load_stages_nothing_again(spark):
     _land(spark, FILE1_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "a"))
     final = streaming.stream_crash_ingest(spark, os.path.join(landing, "*"), staging, os.path.join(root, "checkpoint"))
     assert sorted(r["doc_id"] for r in final.collect()) == ["r1", "r2", "s1"]
+
+
+def test_crash_stream_stopped_midway_knows_its_row_ids(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-ids-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    base, staging = _staging(spark, root)
+
+    def run():
+        return streaming.stream_crash_ingest(spark, os.path.join(landing, "*"), staging, checkpoint)
+
+    _land(spark, FILE1_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "a"))
+    land = SeenRowIds.land
+
+    def stop_after_landing(self, winners, arrival):
+        land(self, winners, arrival)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(SeenRowIds, "land", stop_after_landing)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(SeenRowIds, "land", land)
+    # Another load stages r3 before the stream starts again and brings it too.
+    load_crash_export(spark, spark.createDataFrame([_entry("other.json", 0, "r3", "K7", None, "4")], ENTRY_SCHEMA), staging)
+    _land(spark, FILE2_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "b"))
+    final = run()
+    found = {r["doc_id"]: r["crash_record_id"] for r in final.collect()}
+    assert final.count() == len(found), "no document is staged twice"
+    assert found == {"s1": "K1", "r1": "K2", "r2": "K3", "r3": "K7"}
+    assert_same_rows(spark_rows(run()), spark_rows(final), "a start without new files")
