@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.steps import stored
+from crashlake.llm.steps import Step, stored
 
 MATCH = 50  # bytes
 ANCHOR = 16
@@ -126,21 +126,29 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = rows.withColumns({"least": F.min("doc").over(alike), "most": F.max("doc").over(alike)}).where("least != most")
     # A document's anchors are at most a few for each 50 bytes of it.
     per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
-    pieces = texts.join(stored(per_doc), row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
+    per_doc = Step(per_doc)
+    pieces = texts.join(per_doc.rows, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
     pieces = pieces.select(*row, F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
     pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*")
-    pieces = stored(pieces.withColumns({"context": F.xxhash64("low", "piece"), "size": F.octet_length("piece")}))
+    cut_out = Step(pieces.withColumns({"context": F.xxhash64("low", "piece"), "size": F.octet_length("piece")}))
+    per_doc.remove()
+    pieces = cut_out.rows
     # Of equal pieces only the smallest document's is sorted: all strings of the others are in it.
-    firsts = pieces.groupBy("hash", "context").agg(F.min("doc").alias("first"))
-    known = pieces.join(firsts, ["hash", "context"])
+    firsts = stored(pieces.groupBy("hash", "context").agg(F.min("doc").alias("first")))
+    places = pieces.drop("piece").join(firsts, ["hash", "context"])
     start = F.col("place") - REACH + F.col("low")
-    copies = known.where((F.col("doc") > F.col("first")) & (F.col("size") >= MATCH))
-    copies = copies.select(*row, start.alias("start"), (start + F.col("size")).alias("end"))
+    copies = places.where((F.col("doc") > F.col("first")) & (F.col("size") >= MATCH))
+    copies = stored(copies.select(*row, start.alias("start"), (start + F.col("size")).alias("end")))
     several = firsts.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    dealt = known.where("doc = first").join(several, "hash").withColumn("key", F.explode(_group_keys()))
+    sorted_once = firsts.join(several, "hash").withColumnRenamed("first", "doc")
+    dealt = pieces.join(sorted_once, ["hash", "context", "doc"]).withColumn("key", F.explode(_group_keys()))
     group = F.pmod("key", F.lit(1 + pieces.count() // GROUP_ROWS))
-    found = stored(dealt.select(*row, "place", "low", "piece", group.alias("group"))).groupBy("group")
-    return found.applyInPandas(_spans_of_group, "doc long, version long, start long, end long").union(copies)
+    groups = Step(dealt.select(*row, "place", "low", "piece", group.alias("group")))
+    cut_out.remove()
+    found = groups.rows.groupBy("group").applyInPandas(_spans_of_group, "doc long, version long, start long, end long")
+    found = stored(found)
+    groups.remove()
+    return found.union(copies)
 
 
 def _group_keys() -> Column:
