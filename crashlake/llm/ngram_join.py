@@ -1,18 +1,17 @@
 """Link documents whose sets of word n-grams are nearly equal, and group what is linked.
 
-A document's n-grams have one global order: first those that a sample doesn't
-show to be common, then the common ones, both by their hashes. Two sets that
-reach the similarity share an n-gram among the first few of each; if both
-prefixes are lengthened by some n-grams, they share as many more. This holds
-for any order, but with common n-grams last, a passage that very many documents
-quote doesn't make them candidates. Each
-document looks at several lengths: it can only have a partner if, for every
-length, enough of its prefix occurs elsewhere. It keeps the length at which
-the number of documents per required match promises the fewest candidates.
-
-What is left falls into families that share prefix n-grams. Within a family,
-pairs that share enough of their prefixes are verified on their whole sets.
-Families are dealt into blocks, and a task compares two blocks at most.
+Two sets that reach the similarity differ in a bounded number of n-grams. Each
+set is cut into more parts than that, by the n-grams' hashes, so that some
+parts of both are equal. Equal parts are rare between texts that merely share
+a passage, as all n-grams in the range of a part must agree. The number of
+parts depends on a range of sizes; a set whose partners may be in the next
+range is cut up for both. A set with too many empty parts also brings its
+first n-grams, of which two such sets share some.
+
+There are some parts to spare: each document leaves out those that most others
+have, such as parts of a common notice. What still shares a part is a family.
+All pairs in it are verified on their whole sets; families are dealt into
+blocks, and a task compares two blocks at most.
 """
 
 from __future__ import annotations
@@ -21,48 +20,39 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.components import connected_components
-from crashlake.llm.shingles import shingle_sets
-from crashlake.llm.steps import stored
+from crashlake.llm.shingles import mix, shingle_sets
+from crashlake.llm.steps import Step, stored
 
 BLOCK_DOCS = 1536  # documents of a family that meet as many others in one task
-BLOCK_TOKENS = 1 << 21  # n-grams of these documents; either bound makes more blocks, never fewer comparisons
-ORDER_DOCS = 10_000  # about as many documents show which n-grams are common; they only decide the order of n-grams
-COMMON_NGRAMS = 500_000  # at most as many go last
-MATCH_SHARES = (0.0, 0.02, 0.05)  # how far prefixes are lengthened, as shares of the set
-
-
-def _needed(size: Column, percent: int) -> Column:
-    """The least overlap of a set with any other that reaches the similarity."""
-    return F.ceil(size * percent / 100)
-
-
-def _matches(size: Column, share: float) -> Column:
-    """Matches required of a prefix lengthened by this share of the set."""
-    return F.floor(size * share) + 1
-
-
-def _common_ngrams(texts: DataFrame, words: int) -> np.ndarray:
-    """N-grams that several documents of a sample have, the most frequent ones if there are too many."""
-    @F.arrow_udf("array<long>")
-    def whole_sets(texts: pa.Array) -> pa.Array:
-        return pa.array(list(shingle_sets(texts, words)), pa.list_(pa.int64()))
-
-    sampled = texts.where(F.pmod(F.xxhash64("doc"), F.lit(max(1, texts.count() // ORDER_DOCS))) == 0)
-    uses = sampled.select(F.explode(whole_sets("text")).alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
-    common = uses.where("uses > 3").orderBy(F.desc("uses"), "token").limit(COMMON_NGRAMS).select("token")
-    return np.sort(common.toArrow()["token"].to_numpy())
-
-
-def _common_last(found: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """A set in the global order of its n-grams."""
-    if not len(common):
-        return found
-    last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-    return np.concatenate([found[~last], found[last]])
+BLOCK_TOKENS = 1 << 20  # n-grams of these documents; either bound makes more blocks, never fewer comparisons
+SPARE = 32  # a document leaves out one part for so many n-grams that a partner must share
+RANGES = np.unique((1.6 ** np.arange(90)).astype(np.int64))  # the largest size of each range
+
+
+def _parts(found: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's parts; any two sets that reach the similarity share more than both may leave out."""
+    size = len(found)
+    largest = size * 100 // percent  # of a partner
+    places = (found >> 32) + 2**31
+    mixed = mix(found.view(np.uint64))
+    hashes, first_ngrams = [], False
+    for k in range(np.searchsorted(RANGES, size), np.searchsorted(RANGES, largest) + 1):
+        top = int(RANGES[k])
+        spare = 2 * (top * percent // (100 * SPARE)) + 1
+        differ = (100 - percent) * 2 * top // (100 + percent)
+        part = places * (differ + differ // 20 + spare) >> 32
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        hashes.append(mix(np.add.reduceat(mixed, starts) + np.uint64(k)))
+        # Each n-gram that only one of the two sets has makes one part differ at most.
+        first_ngrams |= len(starts) < (100 - percent) * (size + min(top, largest)) // (100 + percent) + spare
+    if first_ngrams:
+        spare = size * percent // (100 * SPARE) + largest * percent // (100 * SPARE) + 1
+        hashes.append(mixed[: size - -(-size * percent // 100) + spare])
+    return np.concatenate(hashes).view(np.int64)
 
 
 def _shared(tokens: np.ndarray, owners: np.ndarray, count: int, width: int = 2048) -> np.ndarray:
@@ -102,66 +92,37 @@ def _verify(percent: int):
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         sets = rows["shingles"].to_list()
         size = np.array([len(s) for s in sets], np.int64)
-        owners = np.repeat(np.arange(len(sets)), size)
-        tokens = np.concatenate(sets)
-        prefix = rows["prefix"].to_numpy()
-        in_prefix = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size) < np.repeat(prefix, size)
-        matches = rows["matches"].to_numpy()
+        shared = _shared(np.concatenate(sets), np.repeat(np.arange(len(sets)), size), len(sets))
         linked = np.zeros((len(sets), len(sets)), bool)
-        shared = _shared(tokens[in_prefix], owners[in_prefix], len(sets))
-        for part in _slices(len(sets)):
-            linked[part] = shared[part] >= np.minimum(matches[part, None], matches)
-        ids = rows["doc"].to_numpy()
-        if not (linked.sum(axis=1) > 1).any():
-            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        shared = _shared(tokens, owners, len(sets))
         for part in _slices(len(sets)):
             # both / (a + b - both) >= percent / 100, solved for the overlap
-            linked[part] &= shared[part] >= -(-percent * (size[part, None] + size) // (100 + percent))
+            linked[part] = shared[part] >= np.maximum(1, -(-percent * (size[part, None] + size) // (100 + percent)))
         del shared
+        ids = rows["doc"].to_numpy()
         least = _least_reachable(linked, ids)
         return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
     return verify
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Documents that can have a partner, with their prefix length, the matches it requires and their family."""
-    rows = sets.select("doc", "size", F.posexplode("prefix").alias("place", "token"))
-    # A frequent n-gram is in few prefixes, as these hold a sixth of each set or so, picked by hash.
-    alike = Window.partitionBy("token")
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """Documents that can have a partner (``doc``, ``size``), each with the family where all of its partners are."""
+    alike = Window.partitionBy("part")
 
-    def counted(rows: DataFrame) -> DataFrame:
+    def shared(rows: DataFrame) -> Step:
         pivot, uses = F.min("doc").over(alike).alias("pivot"), F.count("*").over(alike).alias("uses")
-        return stored(rows.select("doc", "size", "place", "token", pivot, uses).where("uses > 1"))
+        return Step(rows.select("doc", "size", "part", pivot, uses).where("uses > 1"))
 
-    rows = counted(rows)
-    base = F.col("size") - _needed(F.col("size"), percent)
-    while True:
-        options = []
-        for share in MATCH_SHARES:
-            matches = _matches(F.col("size"), share)
-            within = F.col("place") < base + matches
-            cost = F.sum(F.when(within, F.col("uses") - 1)) / F.first(matches)
-            options.append(F.struct(
-                cost.alias("cost"), F.first(base + matches).alias("prefix"), F.first(matches).alias("matches"),
-                (F.count_if(within) >= F.first(matches)).alias("enough"),
-            ))
-        docs = rows.groupBy("doc").agg(F.max("size").alias("size"), F.array(*options).alias("options"))
-        docs = docs.where(F.forall("options", lambda x: x["enough"]))
-        docs = docs.select("doc", "size", F.array_min("options").alias("best"))
-        docs, before = stored(docs), rows.count()
-        rows = counted(rows.join(docs, "doc", "left_semi"))
-        if rows.count() >= 0.9 * before:
-            break
-    # Of the matches that two documents must share, each may leave out just under half: its most frequent n-grams.
-    # Lines that many unrelated documents have then don't join them to a family.
-    spare = F.floor((_matches(F.col("size") * percent / 100, max(MATCH_SHARES)) - 1) / 2)
-    by_use = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("uses"), "token"))
-    rows = counted(rows.withColumn("by_use", by_use).where(F.col("by_use") > spare))
-    families = connected_components(rows.select("doc", "pivot"))
-    found = docs.join(rows.select("doc").distinct(), "doc").join(families, F.col("doc") == F.col("node"), "left")
-    return found.select("doc", "size", "best.prefix", "best.matches", F.coalesce("component", "doc").alias("family"))
+    found = shared(sets.select("doc", "size", F.explode("parts").alias("part")))
+    by_use = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("uses"), "part"))
+    spare = F.floor(F.col("size") * percent / (100 * SPARE))
+    left = shared(found.rows.withColumn("by_use", by_use).where(F.col("by_use") > spare))
+    found.remove()
+    families = connected_components(left.rows.select("doc", "pivot"))
+    docs = left.rows.groupBy("doc").agg(F.max("size").alias("size")).join(families, F.col("doc") == F.col("node"), "left")
+    docs = stored(docs.select("doc", "size", F.coalesce("component", "doc").alias("family")))
+    left.remove()
+    return docs
 
 
 def link_near_duplicates(
@@ -175,36 +136,32 @@ def link_near_duplicates(
     are one document with the links of each; rows with a null key link with
     nothing and have no component.
     """
-    longest = max(MATCH_SHARES)
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    common = _common_ngrams(texts, words)
 
-    @F.arrow_udf("size long, signature long, prefix array<long>")
+    @F.arrow_udf("size long, signature long, parts array<long>")
     def measure(texts: pa.Array) -> pa.Array:
-        sizes, signatures, prefixes = [], [], []
+        sizes, signatures, parts = [], [], []
         for found in shingle_sets(texts, words):
-            n = len(found)
-            sizes.append(n)
+            sizes.append(len(found))
             signatures.append(xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63)
-            prefixes.append(_common_last(found, common)[: n - -(-n * percent // 100) + int(n * longest) + 1])
+            parts.append(_parts(found, percent) if len(found) else found)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-            names=["size", "signature", "prefix"],
+            [pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+            names=["size", "signature", "parts"],
         )
 
     @F.arrow_udf("array<long>")
     def whole_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([_common_last(found, common) for found in shingle_sets(texts, words)], pa.list_(pa.int64()))
+        return pa.array(list(shingle_sets(texts, words)), pa.list_(pa.int64()))
 
-    measured = stored(texts.select("doc", measure("text").alias("m")).select("doc", "m.*"))
+    cut_up = Step(texts.select("doc", measure("text").alias("m")).select("doc", "m.*"))
+    measured = stored(cut_up.rows.drop("parts"))
     # Equal sets count once: their smallest document stands for all.
-    sets = measured.where("size > 0 AND doc IS NOT NULL").groupBy("size", "signature").agg(
-        F.min("doc").alias("doc"), F.first("prefix").alias("prefix")
-    )
-    able = _candidates(sets, percent)
-    able = stored(able)
+    firsts = stored(measured.where("size > 0 AND doc IS NOT NULL").groupBy("size", "signature").agg(F.min("doc").alias("doc")))
+    able = _families(cut_up.rows.join(firsts, ["size", "signature", "doc"], "left_semi"), percent)
+    cut_up.remove()
     parts = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_TOKENS)
-    blocks = able.groupBy("family").agg(F.ceil(parts).alias("blocks"))
+    blocks = able.groupBy("family").agg(F.ceil(parts).alias("blocks"), F.count("*").alias("docs")).where("docs > 1").drop("docs")
     # Stored, so that Spark knows its size before it would move all texts to join them.
     dealt = stored(able.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks"))).drop("size"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -212,7 +169,7 @@ def link_near_duplicates(
     tiles = rows.withColumn("other", others).groupBy("family", F.least("block", "other"), F.greatest("block", "other"))
     links = tiles.applyInPandas(_verify(percent), "a long, b long")
     copies = measured.where("size > 0").select("size", "signature", F.col("doc").alias("copy"))
-    copies = copies.join(sets.select("size", "signature", "doc"), ["size", "signature"]).select("copy", "doc")
+    copies = copies.join(firsts, ["size", "signature"]).select("copy", "doc")
     components = connected_components(links.union(copies.where("copy IS NOT NULL")))
     found = measured.select("doc", F.col("size").alias("n_shingles")).join(components, F.col("doc") == F.col("node"), "left")
     return found.select("doc", "n_shingles", F.coalesce("component", "doc").alias("component"))

@@ -13,7 +13,7 @@ SLICE_BYTES = 2 << 20  # text hashed at a time, which bounds a worker's memory
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
@@ -25,7 +25,7 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
     """A random number for each byte, the same for A-Z and a-z, and whether it is white space."""
     codes = np.arange(256, dtype=np.uint64)
     codes[65:91] += np.uint64(32)
-    return _mix((codes + np.uint64(1)) * _ODD), np.isin(np.arange(256), [32, *range(9, 14)])
+    return mix((codes + np.uint64(1)) * _ODD), np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 @lru_cache(maxsize=1)
@@ -51,11 +51,11 @@ def _slice_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     after = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     power, inverse = _powers(1 << max(21, len(raw).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values[raw] * power[: len(raw)], dtype=np.uint64)])
-    hashes = _mix((sums[after] - sums[first]) * inverse[first] + (after - first).astype(np.uint64))
+    hashes = mix((sums[after] - sums[first]) * inverse[first] + (after - first).astype(np.uint64))
     bounds = np.searchsorted(first, ends)
     shingles = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
-        shingles = _mix(shingles * _ODD + hashes[k : k + len(shingles)])
+        shingles = mix(shingles * _ODD + hashes[k : k + len(shingles)])
     shingles = shingles.view(np.int64)
     for start, end in zip(bounds, bounds[1:]):
         if end - start >= words:
@@ -63,7 +63,7 @@ def _slice_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         elif end > start:
             whole = np.uint64([end - start])
             for h in hashes[start:end]:
-                whole = _mix(whole * _ODD + h)
+                whole = mix(whole * _ODD + h)
             yield whole.view(np.int64)
         else:
             yield np.empty(0, np.int64)

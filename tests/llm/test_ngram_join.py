@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from crashlake.llm import ngram_join
 from crashlake.llm.components import connected_components
+from crashlake.llm.shingles import shingle_sets
 
 
 def plain_groups(docs: list[tuple], words: int, percent: int) -> set[tuple]:
@@ -67,3 +69,15 @@ def test_components_of_a_chain_and_a_star(spark):
     random.Random(1).shuffle(links)
     found = {tuple(r) for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {(k, 0) for k in range(1, 41)} | {(k, 100) for k in range(101, 150)}
+
+
+def test_texts_that_share_a_passage_are_hardly_ever_compared():
+    """Only near copies have an equal part beyond those that each text may leave out."""
+    draw = random.Random(3)
+    notice = [f"notice{k}" for k in range(60)]  # a made-up passage, nearly a quarter of each text
+    texts = [" ".join(notice + [f"w{draw.randrange(10**6)}" for _ in range(200)]) for _ in range(60)]
+    texts.append(texts[0].replace("notice40", "other"))
+    parts = [set(ngram_join._parts(found, 80).tolist()) for found in shingle_sets(pa.array(texts), 5)]
+    spare = 256 * 80 // (100 * ngram_join.SPARE)
+    assert len(parts[0] & parts[-1]) > 2 * spare
+    assert sum(len(a & b) > spare for a in parts[:60] for b in parts[:60] if a is not b) < 0.03 * 60 * 59
