@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # text hashed at a time, which bounds a worker's memory
+SLICE_BYTES = 1 << 19  # text hashed at a time, which bounds a worker's memory
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +49,7 @@ def _slice_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     edge[ends] = True
     first = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
     after = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
-    power, inverse = _powers(1 << max(21, len(raw).bit_length()))
+    power, inverse = _powers(1 << max(20, len(raw).bit_length()))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(values[raw] * power[: len(raw)], dtype=np.uint64)])
     hashes = mix((sums[after] - sums[first]) * inverse[first] + (after - first).astype(np.uint64))
     bounds = np.searchsorted(first, ends)
