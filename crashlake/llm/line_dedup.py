@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from crashlake.llm.steps import Step, stored
+
 _HAS_WORD = r"[^ \t\n\x0B\f\r]"
 _WORD = re.compile(_HAS_WORD)
 
@@ -26,13 +28,17 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _repeated(runs: DataFrame) -> DataFrame:
+def _repeated(runs: DataFrame) -> Step:
     """Runs whose name occurs more than once, with ``later``: whether an earlier one exists."""
     place = F.struct("doc", "line")
     names = runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    # Both sides of the join are stored tables, so that Spark can split a name with very many copies.
-    found = runs.join(names.where("copies > 1").select("name", "first").checkpoint(), "name")
-    return found.select("doc", "line", "words", "name", (place != F.col("first")).alias("later")).checkpoint()
+    # Both sides of the join are stored tables, so that Spark can split a name with very many copies. The hints
+    # keep Spark from collecting a side on the driver in each of the many joins.
+    names = Step(names.where("copies > 1").select("name", "first"))
+    found = runs.join(names.rows.hint("merge"), "name")
+    found = Step(found.select("doc", "line", "words", "name", (place != F.col("first")).alias("later")))
+    names.remove()
+    return found
 
 
 def _long_runs(runs: DataFrame, length: int, min_words: int) -> DataFrame:
@@ -69,18 +75,22 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     before = F.sum("size").over(Window.partitionBy("doc").orderBy("line"))
     rows = rows.select("doc", "line", F.col("item.name").alias("name"), F.col("item.size").alias("size")).distinct()
     words = F.struct((before - F.col("size")).alias("before"), before.alias("last"))
-    runs = rows.select("doc", "line", "name", words.alias("words")).checkpoint()
-    runs, length, found = _repeated(runs), 1, []
-    while not runs.isEmpty():
-        found.append(_long_runs(runs, length, min_words))
+    single = Step(rows.select("doc", "line", "name", words.alias("words")))
+    repeated, length, found = _repeated(single.rows), 1, []
+    single.remove()
+    while not repeated.rows.isEmpty():
+        runs = repeated.rows
+        found.append(stored(_long_runs(runs, length, min_words)))
         after = runs.select(
             F.col("doc"), (F.col("line") - length).alias("line"), F.col("name").alias("next"), F.col("words.last").alias("last")
         )
-        paired = runs.join(after, ["doc", "line"]).select(
+        paired = Step(runs.join(after.hint("merge"), ["doc", "line"]).select(
             "doc", "line", F.xxhash64("name", "next").alias("name"),
             F.struct(F.col("words.before").alias("before"), F.col("last")).alias("words"),
-        )
-        runs, length = _repeated(paired.checkpoint()), 2 * length
+        ))
+        repeated.remove()
+        repeated, length = _repeated(paired.rows), 2 * length
+        paired.remove()
     none = rows.select("doc", F.col("line").alias("first"), F.col("line").alias("last")).limit(0)
     return reduce(DataFrame.union, found, none)
 

@@ -55,3 +55,18 @@ def test_odd_rows(spark):
     # A null key comes first in the order of documents, so its copy stays.
     assert found == sorted([(0, f"{long}\nw", 0), (1, "\nx", 1), (2, "y\n\nz", 1), (3, "", 1), (3, "", 1), (4, None, 0), (5, "", 0)], key=str)
     assert line_dedup.delete_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_joins_collect_nothing_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    class Seen(line_dedup.Step):
+        def __init__(self, rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            super().__init__(rows)
+
+    monkeypatch.setattr(line_dedup, "Step", Seen)
+    docs = spark.createDataFrame([(1, "a b\nc d\ne f"), (2, "a b\nc d\ne f"), (3, "g h")], "doc_id long, text string")
+    runs = {(r.doc.key, r.first, r.last) for r in line_dedup.repeated_runs(docs).collect()}
+    assert {(2, 0, 0), (2, 1, 1), (2, 2, 2), (2, 0, 2)} == runs
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
