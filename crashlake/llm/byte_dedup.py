@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,39 +113,51 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(v)) for v in (hashes, places)], names=["hash", "place"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs)
 
-    @F.arrow_udf("array<struct<low:int,piece:binary>>")
-    def cut(data: pa.Array, places: pa.Array) -> pa.Array:
-        rows = []
+    def cut_out(data: pa.Array, places: pa.Array) -> Iterator[list[bytes]]:
         for value, found in zip(data, places):
             text = value.as_py()
-            rows.append([{"low": max(0, REACH - p), "piece": text[max(0, p - REACH) : p + ANCHOR + REACH]} for p in found.as_py()])
-        return pa.array(rows, pa.list_(pa.struct([("low", pa.int32()), ("piece", pa.binary())])))
+            yield [text[max(0, p - REACH) : p + ANCHOR + REACH] for p in found.as_py()]
+
+    @F.arrow_udf("array<struct<context:long,size:int>>")
+    def describe(data: pa.Array, places: pa.Array) -> pa.Array:
+        rows = [[{"context": xxhash.xxh3_64_intdigest(p) - 2**63, "size": len(p)} for p in found] for found in cut_out(data, places)]
+        return pa.array(rows, pa.list_(pa.struct([("context", pa.int64()), ("size", pa.int32())])))
+
+    @F.arrow_udf("array<binary>")
+    def cut(data: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array(list(cut_out(data, places)), pa.list_(pa.binary()))
 
     row = ["doc", "version"]
+    low = F.greatest(F.lit(0), REACH - F.col("place")).cast("int")
     rows = texts.select(*row, F.explode(find_anchors("data")).alias("anchor")).select(*row, "anchor.*")
     alike = Window.partitionBy("hash")
     shared = rows.withColumns({"least": F.min("doc").over(alike), "most": F.max("doc").over(alike)}).where("least != most")
     # A document's anchors are at most a few for each 50 bytes of it.
     per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
     per_doc = Step(per_doc)
-    pieces = texts.join(per_doc.rows, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("pieces"))
+    pieces = texts.join(per_doc.rows, row).select(*row, "anchors", describe("data", F.col("anchors.place")).alias("pieces"))
     pieces = pieces.select(*row, F.explode(F.arrays_zip("anchors", "pieces")).alias("x"))
-    pieces = pieces.select(*row, "x.anchors.*", "x.pieces.*")
-    cut_out = Step(pieces.withColumns({"context": F.xxhash64("low", "piece"), "size": F.octet_length("piece")}))
+    described = Step(pieces.select(*row, "x.anchors.*", "x.pieces.*").withColumn("context", F.xxhash64("context", low)))
     per_doc.remove()
-    pieces = cut_out.rows
+    pieces = described.rows
+    groups = 1 + pieces.count() // GROUP_ROWS
     # Of equal pieces only the smallest document's is sorted: all strings of the others are in it.
     firsts = stored(pieces.groupBy("hash", "context").agg(F.min("doc").alias("first")))
-    places = pieces.drop("piece").join(firsts, ["hash", "context"])
-    start = F.col("place") - REACH + F.col("low")
+    places = pieces.join(firsts, ["hash", "context"])
+    start = F.col("place") - REACH + low
     copies = places.where((F.col("doc") > F.col("first")) & (F.col("size") >= MATCH))
     copies = stored(copies.select(*row, start.alias("start"), (start + F.col("size")).alias("end")))
     several = firsts.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1")
     sorted_once = firsts.join(several, "hash").withColumnRenamed("first", "doc")
-    dealt = pieces.join(sorted_once, ["hash", "context", "doc"]).withColumn("key", F.explode(_group_keys()))
-    group = F.pmod("key", F.lit(1 + pieces.count() // GROUP_ROWS))
-    groups = Step(dealt.select(*row, "place", "low", "piece", group.alias("group")))
-    cut_out.remove()
+    # Only these pieces are cut out of the texts and moved.
+    needed = pieces.join(sorted_once, ["hash", "context", "doc"]).groupBy(row)
+    needed = Step(needed.agg(F.collect_set(F.struct("hash", "place", "contexts")).alias("anchors")))
+    described.remove()
+    dealt = texts.join(needed.rows, row).select(*row, "anchors", cut("data", F.col("anchors.place")).alias("piece"))
+    dealt = dealt.select(*row, F.explode(F.arrays_zip("anchors", "piece")).alias("x")).select(*row, "x.anchors.*", "x.piece")
+    dealt = dealt.withColumn("low", low).withColumn("key", F.explode(_group_keys()))
+    groups = Step(dealt.select(*row, "place", "low", "piece", F.pmod("key", F.lit(groups)).alias("group")))
+    needed.remove()
     found = groups.rows.groupBy("group").applyInPandas(_spans_of_group, "doc long, version long, start long, end long")
     found = stored(found)
     groups.remove()

@@ -58,3 +58,22 @@ def test_stored_documents(spark, sf001):
 
 def test_no_rows(spark):
     assert byte_dedup.remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_pieces_that_are_sorted_are_moved(spark, monkeypatch):
+    moved = []
+
+    class Counted(byte_dedup.Step):
+        def __init__(self, rows):
+            super().__init__(rows)
+            if "piece" in self.rows.columns:
+                moved.append(self.rows.count())
+
+    monkeypatch.setattr(byte_dedup, "Step", Counted)
+    draw = random.Random(5)
+    passage = "".join(draw.choices("abcdefgh", k=3000))
+    edges = ["".join(draw.choices("ijklmnop", k=90)) for _ in range(40)]
+    docs = [(k, edges[k] + passage + edges[-k - 1]) for k in range(20)]  # pieces differ only near the passage's ends
+    found = rows_of(byte_dedup.remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string")))
+    assert found == plain_dedup(docs)
+    assert len(moved) == 1 and moved[0] < 20 * 20
