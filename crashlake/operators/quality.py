@@ -186,12 +186,13 @@ def crash_conflicting_versions(crash_staging: DataFrame, entries: DataFrame) ->
 def crash_record_reissues(crash_staging: DataFrame) -> DataFrame:
     """crash_record_ids held by two or more staged documents, with their sorted doc_ids.
 
-    Documents are counted first, so that lists are built for reissued crashes only.
+    Documents are counted first, so that lists are built for reissued crashes only. The counts join by
+    sorting and merging: a broadcast would collect one side on Spark's driver, and both grow with the staging.
     """
     docs = crash_staging.where(F.col("crash_record_id").isNotNull()).select("crash_record_id", "doc_id")
     counts = docs.groupBy("crash_record_id").agg(F.count(F.lit(1)).cast("bigint").alias("docs"))
     return (
-        docs.join(counts.where(F.col("docs") >= 2), "crash_record_id")
+        docs.join(counts.where(F.col("docs") >= 2).hint("merge"), "crash_record_id")
         .groupBy("crash_record_id", "docs")
         .agg(F.array_sort(F.collect_list("doc_id")).alias("row_ids"))
     )

@@ -59,3 +59,10 @@ def test_entries_of_rejected_files_count_as_read(spark):
     _, counts = jobs.load_crash_export(spark, entries, collection)
     del counts["batch"]
     assert counts == {"entries_read": 4, "rejected": 2, "written": 1, "skipped": 1}
+
+
+def test_reissued_crashes_are_joined_without_the_driver(spark):
+    docs = spark.createDataFrame([("b", "K1"), ("a", "K1"), ("c", "K2"), ("d", None), ("e", None)], "doc_id string, crash_record_id string")
+    reissues = quality.crash_record_reissues(docs)
+    assert [tuple(r) for r in reissues.collect()] == [("K1", 2, ["a", "b"])]
+    assert "Broadcast" not in reissues._jdf.queryExecution().executedPlan().toString()
