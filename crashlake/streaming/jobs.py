@@ -50,9 +50,10 @@ def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, process, checkpoint: str, name: str) -> None:
+def _run(stream: DataFrame, process, checkpoint: str, name: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(process)
         .trigger(availableNow=True)
@@ -79,20 +80,20 @@ def stream_crash_ingest(
     batch reads the staging (see :mod:`crashlake.streaming.row_ids`). Returns
     the staging after all available files are processed.
     """
-    seen = SeenRowIds(spark, os.path.join(checkpoint, "row_ids"), staging)
+    seen = SeenRowIds(spark, os.path.join(checkpoint, "seen_row_ids"), staging)
 
     def land(batch: DataFrame, epoch: int) -> None:
         seen.land(ingest.first_entry_per_row_id(ingest.accepted_crash_entries(batch)), epoch)
 
     def stage(batch: DataFrame, epoch: int) -> None:
-        staging.write_batch(entries_to_documents(batch), epoch + 1)
+        staging.write_batch(entries_to_documents(seen.unseen(batch, epoch)), epoch + 1)
 
     name = abs(hash(checkpoint))
     _run(_file_stream(spark, source_path, CRASH_EXPORT_SCHEMA, max_files_per_trigger), land, checkpoint, f"crash_files_{name}")
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ON_DISK)  # the ids of a large staging don't fit in memory
     try:
-        _run(seen.unseen(), stage, seen.checkpoint, f"crash_ingest_{name}")
+        _run(seen.first_arrivals(), stage, seen.checkpoint, f"crash_ingest_{name}", "update")
     finally:
         spark.conf.set(STATE_STORE, before)
     return staging.read()

@@ -225,3 +225,21 @@ def test_crash_stream_stopped_midway_knows_its_row_ids(spark, monkeypatch):
     assert final.count() == len(found), "no document is staged twice"
     assert found == {"s1": "K1", "r1": "K2", "r2": "K3", "r3": "K7"}
     assert_same_rows(spark_rows(run()), spark_rows(final), "a start without new files")
+
+
+def test_crash_stream_keeps_the_first_of_several_arrivals_without_python_workers(spark):
+    root = tempfile.mkdtemp(prefix="stream-arrivals-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    _, staging = _staging(spark, root)
+    _land(spark, FILE1_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "a"))
+    _land(spark, FILE2_CRASHES, ENTRY_SCHEMA, os.path.join(landing, "b"))
+    for again in ("c", "d"):
+        # Two arrivals are staged together; later ones bring the same row_ids with another crash.
+        final = streaming.stream_crash_ingest(spark, os.path.join(landing, "*"), staging, checkpoint, max_files_per_trigger=1)
+        found = sorted((r["doc_id"], r["crash_record_id"] or "") for r in final.collect())
+        assert found == [("r1", "K2"), ("r2", "K3"), ("r3", ""), ("s1", "K1")]
+        _land(spark, [_entry("late.json", k, r, "K8", None, "1") for k, r in enumerate(["r1", "r2", "r3", "s1"])],
+              ENTRY_SCHEMA, os.path.join(landing, again))
+    seen = SeenRowIds(spark, os.path.join(root, "ids"), staging)
+    plan = seen.first_arrivals()._jdf.queryExecution().logical().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan, "a call for each id would take most of the time"
