@@ -3,7 +3,8 @@
 A rank file lists the vocabulary as base64 byte strings with their ids. The
 ``tokenizers`` library works on characters, so every byte is written as one
 printable character; merges are derived from the ranks. Texts arrive as Arrow
-batches; each distinct piece of a batch is encoded once.
+batches; each distinct piece of a batch is encoded once, and common words are
+remembered for the batches that follow.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SPLIT_PATTERN = (
 )
 
 SLICE_BYTES = 2 << 20  # text encoded at a time, which bounds a worker's memory
+KNOWN_WORDS = 1 << 18  # words whose ids a worker remembers, about 50 MB
+KNOWN_LENGTH = 32  # characters of the longest word remembered
 _SPACED = re.compile(r"\s ")  # where cutting at spaces alone could cut a piece
 
 
@@ -59,6 +62,7 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         chars = byte_characters()
         self.written = dict(enumerate(chars))
+        self.known: dict[str, bytes] = {}  # the ids of words met before, as 32-bit numbers
         merges = [
             (self._write(token[:k]), self._write(token[k:]))
             for token in sorted(ranks, key=ranks.__getitem__)
@@ -99,6 +103,22 @@ class ByteBpe:
         order[np.concatenate([np.flatnonzero(inner), np.flatnonzero(~inner)])] = np.arange(len(words))
         return _merge(ids, counts).take(pa.array(order))
 
+    def _recall_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word; only words that aren't remembered are encoded."""
+        found = [*map(self.known.get, words)]
+        new = [k for k, ids in enumerate(found) if ids is None]
+        if new:
+            coded = self._encode_words([words[k] for k in new])
+            data = coded.flatten().to_numpy().tobytes()
+            ends = (4 * np.cumsum(pc.list_value_length(coded).to_numpy())).tolist()
+            for k, start, end in zip(new, [0, *ends], ends):
+                found[k] = data[start:end]
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()  # later texts may use other words
+            self.known.update((words[k], found[k]) for k in new if len(words[k]) <= KNOWN_LENGTH)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return _lists(np.frombuffer(b"".join(found), np.int32), lengths)
+
     @staticmethod
     def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut before spaces, where a piece surely ends, and the number of words of each.
@@ -122,7 +142,7 @@ class ByteBpe:
         """The ids of each text; none may be null."""
         words, counts = self.words(texts)
         coded = words.dictionary_encode()
-        return _merge(self._encode_words(coded.dictionary.to_pylist()).take(coded.indices), counts)
+        return _merge(self._recall_words(coded.dictionary.to_pylist()).take(coded.indices), counts)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Each token's place in the text, in characters."""

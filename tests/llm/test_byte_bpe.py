@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 
+import pyarrow as pa
 import pytest
 
 from crashlake.llm import byte_bpe
@@ -65,3 +66,18 @@ def test_checked_encoding_gives_the_same_ids(spark, tiktoken_encoding, monkeypat
         (tiktoken_encoding.encode_ordinary(t or ""), True) for t in TEXTS
     ]
     assert byte_bpe.encode_checked(docs.limit(0)).collect() == []
+
+
+def test_words_met_before_are_not_encoded_again(tiktoken_encoding, monkeypatch):
+    with open(byte_bpe.default_rank_file(), "rb") as f:
+        codec = byte_bpe.ByteBpe(f.read())
+    encoded, encode = [], codec._encode_words
+    monkeypatch.setattr(codec, "_encode_words", lambda words: encoded.extend(words) or encode(words))
+    texts = [t or "" for t in TEXTS]
+    for limit in (byte_bpe.KNOWN_WORDS, 1, 1):
+        monkeypatch.setattr(byte_bpe, "KNOWN_WORDS", limit)
+        assert codec.encode(pa.array(texts, pa.large_string())).to_pylist() == [tiktoken_encoding.encode_ordinary(t) for t in texts]
+    encoded.clear()
+    codec.encode(pa.array(["don't we'll go"], pa.large_string()))
+    codec.encode(pa.array(["go don't we'll go"], pa.large_string()))
+    assert encoded.count(" go") == 1 and encoded.count(" we'll") <= 1
