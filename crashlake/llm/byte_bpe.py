@@ -84,8 +84,11 @@ class ByteBpe:
         """The ids of each piece; equal pieces are encoded once."""
         coded = pa.array(pieces, pa.large_string()).dictionary_encode()
         ids, lengths = array("i"), []  # numbers only: the tokenizer's objects would take hundreds of megabytes
+        space = self.written[ord(" ")]
         for piece in coded.dictionary.to_pylist():
-            found = [token.id for token in self.model.tokenize(self._write(piece.encode()))]
+            plain = piece.isascii() and piece.isprintable()  # all bytes but the space are written as themselves
+            written = piece.replace(" ", space) if plain else self._write(piece.encode())
+            found = [token.id for token in self.model.tokenize(written)]
             ids.extend(found)
             lengths.append(len(found))
         return _lists(np.array(ids, np.int32), np.array(lengths, np.int64)).take(coded.indices)
