@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding of text columns.
 
-A rank file lists the vocabulary as base64 byte strings with their ids. The
-``tokenizers`` library works on characters, so every byte is written as one
-printable character; merges are derived from the ranks. Texts arrive as Arrow
-batches; each distinct piece of a batch is encoded once, and common words are
-remembered for the batches that follow.
+A rank file lists the vocabulary as base64 byte strings with their ids, and
+``tiktoken`` merges by these ranks. Texts arrive as Arrow batches and are cut
+into words; each distinct new word of a batch is encoded once, all of them in
+one call, and common words are remembered for the batches that follow.
 """
 
 from __future__ import annotations
@@ -12,10 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +31,7 @@ SPLIT_PATTERN = (
 )
 
 SLICE_BYTES = 2 << 20  # text encoded at a time, which bounds a worker's memory
-KNOWN_WORDS = 1 << 18  # words whose ids a worker remembers, about 50 MB
+KNOWN_WORDS = 1 << 16  # words whose ids a worker remembers, about 15 MB
 KNOWN_LENGTH = 32  # characters of the longest word remembered
 _SPACED = re.compile(r"\s ")  # where cutting at spaces alone could cut a piece
 
@@ -44,67 +41,46 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def byte_characters() -> list[str]:
-    """One printable character for each byte: itself where it prints, else one from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    spare = (chr(0x100 + k) for k in range(256 - len(printable)))
-    known = set(printable)
-    return [chr(b) if b in known else next(spare) for b in range(256)]
-
-
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
     def __init__(self, rank_file: bytes):
-        import regex
-        from tokenizers import models
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        chars = byte_characters()
-        self.written = dict(enumerate(chars))
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.merger = self._merger(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}  # the ids of words met before, as 32-bit numbers
-        merges = [
-            (self._write(token[:k]), self._write(token[k:]))
-            for token in sorted(ranks, key=ranks.__getitem__)
-            for k in range(1, len(token))
-            if token[:k] in ranks and token[k:] in ranks
-        ]
-        vocabulary = {self._write(token): rank for token, rank in ranks.items()}
-        self.model = models.BPE(vocab=vocabulary, merges=merges, ignore_merges=True)
-        self.pieces = regex.compile(SPLIT_PATTERN)
-        byte_of = {c: b for b, c in enumerate(chars)}
-        decoded = {rank: bytes([byte_of[c] for c in token]) for token, rank in vocabulary.items()}
+        decoded = {rank: token for token, rank in self.ranks.items()}
         self.token_bytes = pa.array([decoded.get(rank) for rank in range(max(decoded) + 1)], pa.binary())
+        self.token_sizes = pc.fill_null(pc.binary_length(self.token_bytes), 0).to_numpy()
+
+    def _merger(self, pattern: str):
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        try:
+            return self.merger.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        except ValueError:  # the library can't split very long runs of white space
+            import regex
 
-    def _write(self, data: bytes) -> str:
-        """One character for each byte."""
-        return data.decode("latin-1").translate(self.written)
-
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
-        """The ids of each piece; equal pieces are encoded once."""
-        coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-        ids, lengths = array("i"), []  # numbers only: the tokenizer's objects would take hundreds of megabytes
-        space = self.written[ord(" ")]
-        for piece in coded.dictionary.to_pylist():
-            plain = piece.isascii() and piece.isprintable()  # all bytes but the space are written as themselves
-            written = piece.replace(" ", space) if plain else self._write(piece.encode())
-            found = [token.id for token in self.model.tokenize(written)]
-            ids.extend(found)
-            lengths.append(len(found))
-        return _lists(np.array(ids, np.int32), np.array(lengths, np.int64)).take(coded.indices)
+            whole = self._merger(r"(?s:.+)")
+            pieces = regex.findall(SPLIT_PATTERN, text)
+            return np.concatenate([whole.encode_to_numpy(p, disallowed_special=()) for p in pieces]).astype(np.int32)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word, a word being what :meth:`words` gives."""
         # Inner words start with their only space and end with no white space: joined, they split as they do alone.
         inner = np.fromiter([w.rfind(" ") == 0 and not w[-1].isspace() for w in words], bool, len(words))
-        joined = self.pieces.findall("".join([w for w, x in zip(words, inner.tolist()) if x]))
-        starts = np.flatnonzero(np.fromiter([p[0] == " " for p in joined], bool, len(joined)))
-        others = [self.pieces.findall(w) for w, x in zip(words, inner.tolist()) if not x]
-        ids = self._encode_pieces(joined + list(chain.from_iterable(others)))
-        counts = np.concatenate([np.diff([*starts, len(joined)]), np.fromiter(map(len, others), np.int64)])
+        joined = [w for w, x in zip(words, inner.tolist()) if x]
+        ids = self._encode_text("".join(joined))
+        word_ends = np.cumsum(pc.binary_length(pa.array(joined, pa.large_string())).to_numpy())
+        ends = np.searchsorted(np.cumsum(self.token_sizes[ids]), word_ends, "right")
+        others = [self._encode_text(w) for w, x in zip(words, inner.tolist()) if not x]
+        counts = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others), np.int64)])
         order = np.empty(len(words), np.int64)
         order[np.concatenate([np.flatnonzero(inner), np.flatnonzero(~inner)])] = np.arange(len(words))
-        return _merge(ids, counts).take(pa.array(order))
+        return _lists(np.concatenate([ids, *others]), counts).take(pa.array(order))
 
     def _recall_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word; only words that aren't remembered are encoded."""
@@ -149,14 +125,9 @@ class ByteBpe:
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Each token's place in the text, in characters."""
-        places, start = [], 0
-        for piece in self.pieces.findall(text):
-            char_of = [start + k for k, c in enumerate(piece) for _ in c.encode()]
-            sizes = [len(self.token_bytes[t.id].as_py()) for t in self.model.tokenize(self._write(piece.encode()))]
-            ends = np.cumsum(sizes).tolist()
-            places += [(char_of[a], char_of[b - 1] + 1) for a, b in zip([0, *ends], ends)]
-            start += len(piece)
-        return places
+        char_of = [k for k, c in enumerate(text) for _ in c.encode()]
+        ends = np.cumsum(self.token_sizes[self._encode_text(text)]).tolist()
+        return [(char_of[a], char_of[b - 1] + 1) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each row of ids stands for; null rows give no bytes."""

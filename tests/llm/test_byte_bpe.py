@@ -81,3 +81,38 @@ def test_words_met_before_are_not_encoded_again(tiktoken_encoding, monkeypatch):
     codec.encode(pa.array(["don't we'll go"], pa.large_string()))
     codec.encode(pa.array(["go don't we'll go"], pa.large_string()))
     assert encoded.count(" go") == 1 and encoded.count(" we'll") <= 1
+
+
+def plain_merges(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    parts = [piece[k : k + 1] for k in range(len(piece))]
+    while len(parts) > 1:
+        rank, at = min((ranks.get(a + b, len(ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == len(ranks):
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[p] for p in parts]
+
+
+def test_very_long_white_space_and_plain_merges(tiktoken_encoding):
+    import regex
+
+    with open(byte_bpe.default_rank_file(), "rb") as f:
+        codec = byte_bpe.ByteBpe(f.read())
+    plain = [t for t in TEXTS if t and len(t) < 100]
+    for text, ids in zip(plain, codec.encode(pa.array(plain, pa.large_string())).to_pylist()):
+        assert ids == [i for piece in regex.findall(byte_bpe.SPLIT_PATTERN, text) for i in plain_merges(piece.encode(), codec.ranks)]
+    texts = ["one two" + gap * 1_000_000 + "three" for gap in (" ", "\n")]  # made up for the test
+    coded = codec.encode(pa.array(texts, pa.large_string()))
+    assert codec.decode(coded).to_pylist() == [t.encode() for t in texts]
+    short = tiktoken_encoding.encode_ordinary("one two" + " " * 1000 + "three")
+    assert [*dict.fromkeys(coded[0].as_py())] == [*dict.fromkeys(short)]
+
+
+def test_new_words_of_a_batch_are_encoded_together(tiktoken_encoding, monkeypatch):
+    with open(byte_bpe.default_rank_file(), "rb") as f:
+        codec = byte_bpe.ByteBpe(f.read())
+    calls, encode = [], codec._encode_text
+    monkeypatch.setattr(codec, "_encode_text", lambda text: calls.append(text) or encode(text))
+    text = " ".join(f"w{k}" for k in range(1000))  # made up for the test
+    assert codec.encode(pa.array([text], pa.large_string())).to_pylist() == [tiktoken_encoding.encode_ordinary(text)]
+    assert len(calls) <= 2
