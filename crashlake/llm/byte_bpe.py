@@ -163,6 +163,14 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start).cast(pa.large_string())
 
 
+def _checked_slices(codec: ByteBpe, texts: pa.Array) -> Iterator[pa.StructArray]:
+    """Ids, and whether they decode to the text, for a slice at a time: each can leave the worker before the next is encoded."""
+    for part in _slices(pc.fill_null(texts, "")):
+        coded = codec.encode(part)
+        same = pc.equal(codec.decode(coded), part.cast(pa.binary()))
+        yield pa.StructArray.from_arrays([coded.cast(pa.list_(pa.int32())), same], ["ids", "exact"])
+
+
 def encode_column(docs: DataFrame, text: str = "text", ids: str = "ids", offsets: str | None = None,
                   rank_file: str | None = None) -> DataFrame:
     """Add the token ids of a text column as ``array<int>``.
@@ -203,14 +211,11 @@ def encode_checked(docs: DataFrame, text: str = "text", ids: str = "ids", exact:
     shared = _broadcast_ranks(docs, rank_file)
 
     @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
-    def encode_and_compare(texts: pa.Array) -> pa.Array:
+    def encode_and_compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.bool_()))]
-        for part in _slices(pc.fill_null(texts, "")):
-            coded = codec.encode(part)
-            same = pc.equal(codec.decode(coded), part.cast(pa.binary()))
-            parts.append((coded.cast(pa.list_(pa.int32())), same))
-        return pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["ids", "exact"])
+        for texts in batches:
+            yield from _checked_slices(codec, texts)
+            pa.default_memory_pool().release_unused()  # a worker outlives its task
 
     coded = docs.withColumn(ids, encode_and_compare(F.col(text)))
     return coded.withColumns({exact: F.col(ids)["exact"], ids: F.col(ids)["ids"]})

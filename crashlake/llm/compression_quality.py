@@ -8,11 +8,13 @@ fitted on labelled rows that the dictionaries have not seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +61,7 @@ def _compressors(good: bytes, bad: bytes) -> list[tuple[zstandard.ZstdCompressor
     return [(c, len(c.compress(b""))) for c in made]
 
 
-def compressed_sizes(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
+def compressed_sizes(texts: Iterable[str | None], good: bytes, bad: bytes) -> np.ndarray:
     """Per text: good's saving less bad's, the saving of each, and the size without a dictionary, all per byte."""
     compressors = _compressors(good, bad)
     rows = []
@@ -168,8 +170,10 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
         fitted = shared.value
-        values = [t.as_py() for t in texts]
-        scores = fitted.score(_expand(compressed_sizes(values, fitted.good, fitted.bad)))
-        return pa.array(np.where([bool(v) for v in values], scores, 0.0), pa.float64())
+        # One text at a time leaves the batch, so that a worker never holds it twice.
+        scores = fitted.score(_expand(compressed_sizes((t.as_py() for t in texts), fitted.good, fitted.bad)))
+        filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False).to_numpy(zero_copy_only=False)
+        pa.default_memory_pool().release_unused()  # a worker outlives its task
+        return pa.array(np.where(filled, scores, 0.0), pa.float64())
 
     return docs.withColumn(score, score_texts(F.col(text)))

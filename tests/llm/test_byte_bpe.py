@@ -116,3 +116,12 @@ def test_new_words_of_a_batch_are_encoded_together(tiktoken_encoding, monkeypatc
     text = " ".join(f"w{k}" for k in range(1000))  # made up for the test
     assert codec.encode(pa.array([text], pa.large_string())).to_pylist() == [tiktoken_encoding.encode_ordinary(text)]
     assert len(calls) <= 2
+
+
+def test_checked_texts_leave_in_slices(tiktoken_encoding, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 1000)
+    with open(byte_bpe.default_rank_file(), "rb") as f:
+        codec = byte_bpe.ByteBpe(f.read())
+    parts = list(byte_bpe._checked_slices(codec, pa.array(["made up for the test " * 30] * 20)))
+    assert len(parts) > 5 and sum(map(len, parts)) == 20
+    assert all(row["exact"] for part in parts for row in part.to_pylist())
