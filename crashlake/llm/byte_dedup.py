@@ -19,17 +19,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.steps import Step, stored
+from crashlake.llm.word_arrays import slices
 
 MATCH = 50  # bytes
 ANCHOR = 16
 REACH = MATCH - ANCHOR  # how far a string can go beyond its anchor to either side
 WIDTH = 2 * REACH + ANCHOR
+ANCHOR_COLUMNS = ["doc", "version", "hash", "place"]
 GROUP_ROWS = 50_000  # pieces of text sorted together, on average
-PART_BYTES = 4 << 20  # of a long text looked at together
+PART_BYTES = 256 << 10  # searched for anchors at a time
+BATCH_BYTES = 16 << 20  # whose anchors leave a worker together
+SHARE_BYTES = 8 << 20  # whose anchors are compared together, on average
+HELD_ANCHORS = 1 << 20  # compared at once where a share has more, as with very frequent text
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -41,19 +46,86 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (size - reach)], values[size - reach :]) if size > reach else values
 
 
-def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and hashes of a text's anchors; every 50-byte string has at least one."""
-    for start in range(0, max(0, len(data) - MATCH + 1), PART_BYTES):
-        part = data[start : start + PART_BYTES + MATCH - 1]
+def anchors(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of anchors in joined texts; every 50-byte string of a text has at least one.
+
+    ``bounds`` has the place where each text begins, and the end of the last.
+    """
+    found, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, max(0, len(text) - MATCH + 1), PART_BYTES):
+        part = text[start : start + PART_BYTES + MATCH - 1]
         words = np.ndarray(len(part) - 7, np.dtype("<u8"), part, strides=(1,))
         count = len(part) - ANCHOR + 1
         hashes = (words[:count] ^ (words[:count] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         hashes = (hashes ^ (hashes >> np.uint64(29)) ^ words[8 : 8 + count]) * np.uint64(0xBF58476D1CE4E5B9)
         hashes ^= hashes >> np.uint64(32)
         least = _sliding(hashes, REACH + 1, np.minimum)
+        first, last = np.searchsorted(bounds[1:-1], [start, start + len(part) + MATCH])
+        crossing = (bounds[1:-1][first:last, None] - np.arange(1, MATCH)).ravel() - start  # strings that run into the next text
+        least[crossing[(crossing >= 0) & (crossing < len(least))]] = 0
         edge = np.zeros(REACH, np.uint64)
         places = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == hashes)
-        yield places + start, hashes[places].view(np.int64)
+        found.append(places + start)
+        values.append(hashes[places].view(np.int64))
+    places, once = np.unique(np.concatenate(found), return_index=True)  # neighbouring parts can share some
+    return places, np.concatenate(values)[once]
+
+
+def _anchors_by_share(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of many texts (``doc``, ``version``, ``data``) as one row of arrays for each share of the hashes."""
+    for batch in batches:
+        docs, versions = (batch.column(c).to_numpy() for c in ("doc", "version"))
+        for first, data in slices(batch.column("data"), BATCH_BYTES):
+            data = data.cast(pa.large_binary())
+            _, offsets, content = data.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
+            places, hashes = anchors(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+            text = np.searchsorted(bounds - bounds[0], places, "right") - 1
+            share = (hashes.view(np.uint64) % np.uint64(shares)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            counts = np.bincount(share, minlength=shares)
+            ends = pa.array(np.concatenate([[0], np.cumsum(counts[counts > 0])]), pa.int32())
+            columns = (docs[text + first], versions[text + first], hashes, places - (bounds - bounds[0])[text])
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), *lists], ["share", *ANCHOR_COLUMNS])
+
+
+def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors whose hash is found in several documents, from rows of arrays in the order of their share.
+
+    Of a hash already known to be shared nothing is held back, so a very
+    frequent one takes no more memory than others.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+    known, size, limit, current = np.empty(0, np.int64), 0, HELD_ANCHORS, None
+
+    def compare() -> pa.RecordBatch:
+        nonlocal held, known, size, limit
+        columns = [np.concatenate(c) for c in zip(*held)]
+        order = np.argsort(columns[2])
+        docs, hashes = columns[0][order], columns[2][order]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+        several |= np.isin(hashes[starts], known)
+        known = np.union1d(known, hashes[starts][several])
+        chosen = np.repeat(several, np.diff(starts, append=len(order)))
+        held = [tuple(c[order[~chosen]] for c in columns)]
+        size = len(held[0][0])
+        limit = max(HELD_ANCHORS, 2 * size)
+        return pa.RecordBatch.from_arrays([pa.array(c[order[chosen]]) for c in columns], ANCHOR_COLUMNS)
+
+    for batch in batches:
+        for k, share in enumerate(batch.column("share").to_pylist()):
+            if share != current:
+                if size:
+                    yield compare()
+                held, known, size, limit, current = [], known[:0], 0, HELD_ANCHORS, share
+            held.append(tuple(batch.column(c)[k].values.to_numpy() for c in ANCHOR_COLUMNS))
+            size += len(held[-1][0])
+            if size >= limit:
+                yield compare()
+    if size:
+        yield compare()
 
 
 def repeated_starts(pieces: np.ndarray, docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -96,22 +168,13 @@ def _spans_of_group(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[row], "version": version, "start": place + begins, "end": place + ends + MATCH - 1})
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """Repeated stretches of bytes (``doc``, ``version``, ``start``, ``end``); they may overlap.
 
-    ``texts`` has ``doc``, ``version``, which tells apart texts with the same ``doc``, and ``data``.
+    ``texts`` has ``doc``, ``version``, which tells apart texts with the same
+    ``doc``, and ``data``, of about ``size`` bytes in all.
     """
-
-    @F.arrow_udf("array<struct<hash:long,place:long>>")
-    def find_anchors(data: pa.Array) -> pa.Array:
-        counts, places, hashes = [0], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for value in data:
-            found = list(anchors(value.as_py()))
-            places += [p for p, _ in found]
-            hashes += [h for _, h in found]
-            counts.append(sum(len(p) for p, _ in found))
-        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(v)) for v in (hashes, places)], names=["hash", "place"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pairs)
+    shares = 1 + size // SHARE_BYTES
 
     def cut_out(data: pa.Array, places: pa.Array) -> Iterator[list[bytes]]:
         for value, found in zip(data, places):
@@ -120,8 +183,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<context:long,size:int>>")
     def describe(data: pa.Array, places: pa.Array) -> pa.Array:
-        rows = [[{"context": xxhash.xxh3_64_intdigest(p) - 2**63, "size": len(p)} for p in found] for found in cut_out(data, places)]
-        return pa.array(rows, pa.list_(pa.struct([("context", pa.int64()), ("size", pa.int32())])))
+        counts, contexts, sizes = [0], [], []
+        for found in cut_out(data, places):
+            contexts += map(xxhash.xxh3_64_intdigest, found)
+            sizes += map(len, found)
+            counts.append(len(sizes))
+        columns = [pa.array(np.array(contexts, np.uint64).view(np.int64)), pa.array(sizes, pa.int32())]
+        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(columns, ["context", "size"]))
 
     @F.arrow_udf("array<binary>")
     def cut(data: pa.Array, places: pa.Array) -> pa.Array:
@@ -129,9 +197,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     row = ["doc", "version"]
     low = F.greatest(F.lit(0), REACH - F.col("place")).cast("int")
-    rows = texts.select(*row, F.explode(find_anchors("data")).alias("anchor")).select(*row, "anchor.*")
-    alike = Window.partitionBy("hash")
-    shared = rows.withColumns({"least": F.min("doc").over(alike), "most": F.max("doc").over(alike)}).where("least != most")
+    dealt = texts.select(*row, "data").mapInArrow(
+        lambda batches: _anchors_by_share(batches, shares),
+        "share long, doc array<long>, version array<long>, hash array<long>, place array<long>",
+    )
+    shared = dealt.repartition("share").sortWithinPartitions("share")
+    shared = shared.mapInArrow(_shared_anchors, "doc long, version long, hash long, place long")
     # A document's anchors are at most a few for each 50 bytes of it.
     per_doc = shared.groupBy(row).agg(F.collect_set(F.struct("hash", "place")).alias("anchors"))
     per_doc = Step(per_doc)
@@ -210,7 +281,8 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     firsts = keys.groupBy("size", "version").agg(F.min("doc").alias("first"))
     copies = stored(keys.join(firsts, ["size", "version"]).where("doc != first").select("doc", "version", "size"))
     searched = texts.join(copies, ["doc", "version"], "left_anti").where(long)
-    spans = repeated_spans(searched).union(copies.select("doc", "version", F.lit(0).cast("long"), "size"))
+    size = keys.agg(F.sum("size")).first()[0] or 0
+    spans = repeated_spans(searched, size).union(copies.select("doc", "version", F.lit(0).cast("long"), "size"))
     spans = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = stored(spans)
     size = F.octet_length("data").cast("long").alias("n_bytes")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from crashlake.llm import byte_dedup
@@ -77,3 +78,27 @@ def test_only_pieces_that_are_sorted_are_moved(spark, monkeypatch):
     found = rows_of(byte_dedup.remove_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string")))
     assert found == plain_dedup(docs)
     assert len(moved) == 1 and moved[0] < 20 * 20
+
+
+@pytest.mark.parametrize("held", [1 << 20, 5])
+def test_anchors_travel_in_few_rows(monkeypatch, held):
+    monkeypatch.setattr(byte_dedup, "HELD_ANCHORS", held)
+    draw = random.Random(3)
+    passage = "".join(draw.choices("abcdefgh", k=400))  # made up for the test
+    texts = ["".join(draw.choices("ijklmnop", k=300)) + passage * (k % 3) for k in range(60)]
+    batches = [
+        pa.RecordBatch.from_pydict({"doc": keys, "version": keys, "data": [texts[k].encode() for k in keys]})
+        for keys in ([*range(30)], [*range(30, 60)])
+    ]
+    rows = pa.Table.from_batches(byte_dedup._anchors_by_share(iter(batches), 4)).sort_by("share")
+    assert rows.num_rows == 8
+    monkeypatch.setattr(byte_dedup, "BATCH_BYTES", 3000)
+    sliced = pa.Table.from_batches(byte_dedup._anchors_by_share(iter(batches), 4))
+    assert sorted(h for r in sliced["hash"].to_pylist() for h in r) == sorted(h for r in rows["hash"].to_pylist() for h in r)
+    anchors = [(r["share"], *a) for r in rows.to_pylist() for a in zip(*(r[c] for c in byte_dedup.ANCHOR_COLUMNS))]
+    docs_of = {}
+    for _, doc, _, value, place in anchors:
+        docs_of.setdefault(value, set()).add(doc)
+        assert 0 <= place <= len(texts[doc]) - byte_dedup.ANCHOR
+    found = pa.Table.from_batches(byte_dedup._shared_anchors(iter(rows.to_batches()))).to_pylist()
+    assert found and sorted(tuple(r.values()) for r in found) == sorted(a[1:] for a in anchors if len(docs_of[a[3]]) > 1)
