@@ -126,7 +126,8 @@ def delete_repeated_lines(
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
     rows = docs.select(F.struct("*").alias("_row"), doc.alias("_doc"))
     rows = rows.join(per_doc.select(F.col("doc").alias("_doc"), "runs"), "_doc", "left")
-    left = _without(F.col(f"_row.{text}"), F.col("runs"))
+    # Spark would repeat a deterministic function in each filter on its result, in one more Python worker for each task.
+    left = _without.asNondeterministic()(F.col(f"_row.{text}"), F.col("runs"))
     rows = rows.select("_row", F.when(F.col("runs").isNotNull(), left).alias("_left"))
     values = {
         text: F.coalesce("_left.text", F.col(f"_row.{text}")),

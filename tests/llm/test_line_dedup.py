@@ -70,3 +70,10 @@ def test_joins_collect_nothing_on_the_driver(spark, monkeypatch):
     runs = {(r.doc.key, r.first, r.last) for r in line_dedup.repeated_runs(docs).collect()}
     assert {(2, 0, 0), (2, 1, 1), (2, 2, 2), (2, 0, 2)} == runs
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_a_filter_on_the_result_does_not_edit_texts_again(spark):
+    docs = spark.createDataFrame([(1, "a b\nc d"), (2, "a b"), (3, "a b\ne f"), (4, None)], "doc_id long, text string")
+    found = line_dedup.delete_repeated_lines(docs).where("removed_lines = 0 OR text != ''").select("doc_id", "text")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in found.collect()} == {(1, "a b\nc d"), (3, "e f"), (4, None)}
